@@ -1,0 +1,10 @@
+from ledgerbook.plans import turnover
+from ledgerbook.plans.sql import statement
+
+from tests.compare import assert_same_rows
+
+
+def test_turnover_day_matches_sql(spark, sf_dirty):
+    df = turnover.account_turnover_day(spark, sf_dirty)
+    n = assert_same_rows(df, sf_dirty, statement("account_turnover_day"))
+    assert n > 0
