@@ -52,18 +52,14 @@ def opening_rows(tables: Tables, on_date: dt.date = OPENING_DATE) -> DataFrame:
                          convert("balance_out", "rate").alias("balance_out_rub"))
 
 
-def write_balances(wh: Warehouse, rows: DataFrame, days: list[dt.date], proc: str) -> dict:
+def write_balances(wh: Warehouse, rows: DataFrame, days: list[dt.date], proc: str
+                   ) -> DataFrame:
+    """Replace the days in the balance mart, log each day that wrote rows; return the rows."""
     began = wall_clock()
-    counts = wh.replace_dates(BALANCE_MART, rows.select(*BALANCE_COLUMNS), BALANCE, "on_date",
-                              days)
+    counts, staged = wh.replace_dates(BALANCE_MART, rows.select(*BALANCE_COLUMNS), BALANCE,
+                                      "on_date", days)
     wh.log_procedure(proc, counts, began, wall_clock())
-    return counts
-
-
-def _mart_rows(wh: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
-    return (wh.read(BALANCE_MART)
-            .where(F.col("on_date").between(as_date(start), as_date(end)))
-            .select(*BALANCE_COLUMNS))
+    return staged.select(*BALANCE_COLUMNS)
 
 
 def opening_balance(spark: SparkSession, tables_dir: str, on_date=OPENING_DATE,
@@ -71,8 +67,7 @@ def opening_balance(spark: SparkSession, tables_dir: str, on_date=OPENING_DATE,
     """Seed the balance mart from the snapshot (2017-12-31 by default)."""
     d = to_date(on_date)
     wh = warehouse or Warehouse(spark)
-    write_balances(wh, opening_rows(Tables(spark, tables_dir), d), [d], PROC_OPENING)
-    return _mart_rows(wh, d, d)
+    return write_balances(wh, opening_rows(Tables(spark, tables_dir), d), [d], PROC_OPENING)
 
 
 def account_balance_day(spark: SparkSession, tables_dir: str, on_date=dt.date(2018, 1, 1),
@@ -88,8 +83,7 @@ def account_balance_day(spark: SparkSession, tables_dir: str, on_date=dt.date(20
     previous = opening_rows(tables, d - dt.timedelta(days=1))
     turnover = account_turnover(tables, d, d)
     rows = balance_day(tables.accounts, turnover, previous, d)
-    write_balances(wh, rows, [d], PROC_BALANCE)
-    return _mart_rows(wh, d, d)
+    return write_balances(wh, rows, [d], PROC_BALANCE)
 
 
 def balance_period_rows(tables: Tables, start: dt.date, end: dt.date,
@@ -115,10 +109,10 @@ def account_balance_period(spark: SparkSession, tables_dir: str, start=dt.date(2
     wh = warehouse or Warehouse(spark)
     seed, balances, left_out = balance_period_rows(tables, s, e, turnover)
     seed_day = s - dt.timedelta(days=1)
-    write_balances(wh, seed, [seed_day], PROC_OPENING)
-    write_balances(wh, balances, _days(s, e), PROC_BALANCE)
+    seed_rows = write_balances(wh, seed, [seed_day], PROC_OPENING)
+    day_rows = write_balances(wh, balances, _days(s, e), PROC_BALANCE)
     wh.overwrite("dm_account_balance_left_out", left_out, LEFT_OUT)
-    return _mart_rows(wh, seed_day, e)
+    return seed_rows.unionByName(day_rows)
 
 
 def account_balance_full_history(spark: SparkSession, tables_dir: str,

@@ -84,12 +84,11 @@ def write_turnover(wh: Warehouse, rows: DataFrame, start: dt.date, end: dt.date,
                    replace_all_days: bool = True) -> DataFrame:
     """Replace the period's days in the turnover mart, log each day that wrote rows."""
     began = wall_clock()
-    counts = wh.replace_dates("dm_account_turnover_f", rows.select(*TURNOVER_COLUMNS), TURNOVER,
-                              "on_date", _days(start, end) if replace_all_days else None)
+    counts, staged = wh.replace_dates("dm_account_turnover_f", rows.select(*TURNOVER_COLUMNS),
+                                      TURNOVER, "on_date",
+                                      _days(start, end) if replace_all_days else None)
     wh.log_procedure(PROC_TURNOVER, counts, began, wall_clock())
-    return (wh.read("dm_account_turnover_f")
-            .where(F.col("on_date").between(as_date(start), as_date(end)))
-            .select(*TURNOVER_COLUMNS))
+    return staged.select(*TURNOVER_COLUMNS)
 
 
 def account_turnover_day(spark: SparkSession, tables_dir: str, on_date=dt.date(2018, 3, 15),

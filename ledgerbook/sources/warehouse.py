@@ -90,14 +90,17 @@ class Warehouse:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
     def replace_dates(self, table: str, df: DataFrame, schema: T.StructType, date_col: str,
-                      dates: Iterable[dt.date] | None = None) -> dict[dt.date, int]:
-        """Replace the rows of the given dates with ``df``; return rows written per date.
+                      dates: Iterable[dt.date] | None = None
+                      ) -> tuple[dict[dt.date, int], DataFrame]:
+        """Replace the rows of the given dates with ``df``.
 
         ``dates`` are the dates the job covers; those without rows in ``df`` are
         emptied.  When ``dates`` is None, only the dates present in ``df`` are replaced.
+        Returns the rows written per date and the staged rows, which are exactly
+        the mart's new content for those dates.
         """
         full = self.ensure(table, schema, [date_col])
-        staged = self.stage(df, table)
+        staged = self.stage(df.repartition(date_col), table)
         counts = {r[0]: r[1] for r in staged.groupBy(date_col).count().collect()}
         if counts:
             self._insert(full, staged, overwrite=True)
@@ -105,7 +108,7 @@ class Warehouse:
         for d in sorted(set(dates or ()) - set(counts)):
             self.spark.sql(f"INSERT OVERWRITE TABLE {full} PARTITION ({date_col} = DATE'{d}') "
                            f"SELECT {', '.join(others)} FROM {full} WHERE false")
-        return counts
+        return counts, staged
 
     def overwrite(self, table: str, df: DataFrame, schema: T.StructType) -> int:
         """Replace the whole content of a table, staging the rows first."""
