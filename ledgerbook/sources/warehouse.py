@@ -104,10 +104,12 @@ class Warehouse:
         counts = {r[0]: r[1] for r in staged.groupBy(date_col).count().collect()}
         if counts:
             self._insert(full, staged, overwrite=True)
-        others = [c.name for c in schema.fields if c.name != date_col]
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                          for f in schema.fields if f.name != date_col)
         for d in sorted(set(dates or ()) - set(counts)):
+            # a static partition overwrite with no rows empties the day
             self.spark.sql(f"INSERT OVERWRITE TABLE {full} PARTITION ({date_col} = DATE'{d}') "
-                           f"SELECT {', '.join(others)} FROM {full} WHERE false")
+                           f"SELECT {nulls} WHERE false")
         return counts, staged
 
     def overwrite(self, table: str, df: DataFrame, schema: T.StructType) -> int:
@@ -130,7 +132,11 @@ class Warehouse:
 
     def log_procedure(self, proc_name: str, counts: dict[dt.date, int],
                       start: dt.datetime, end: dt.datetime) -> None:
-        """One proc-log row per date that wrote rows; dates without rows log nothing."""
+        """One proc-log row per date that wrote rows; dates without rows log nothing.
+
+        The log is keyed by (procedure, date): a rerun replaces the earlier row of
+        the same procedure and date, so repeating a job leaves one row per key.
+        """
         self.ensure("proc_log", PROC_LOG)
         days = sorted(d for d, n in counts.items() if n > 0)
         if not days:
@@ -138,7 +144,10 @@ class Warehouse:
         first = self._next_id("proc_log", "log_id")
         rows = [(first + i, proc_name, d, start, end, end - start, int(counts[d]))
                 for i, d in enumerate(days)]
-        self._insert(self.name("proc_log"), self.spark.createDataFrame(rows, PROC_LOG), False)
+        new = self.spark.createDataFrame(rows, PROC_LOG)
+        kept = self.read("proc_log").join(new.select("proc_name", "on_date"),
+                                          ["proc_name", "on_date"], "left_anti")
+        self.overwrite("proc_log", kept.unionByName(new), PROC_LOG)
 
     def log_loads(self, rows: Sequence[tuple]) -> None:
         """Append load-log rows: (start, end, status, error_message, file_name, count)."""
