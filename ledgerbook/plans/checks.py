@@ -218,3 +218,16 @@ def balance_snapshot_reconciliation(spark: SparkSession, tables_dir: str,
         (s - c).cast("decimal(24,8)").alias("difference"),
         F.when(s.isNull(), "null_snapshot").when(c.isNull(), "missing")
         .when(s == c, "match").otherwise("differ").alias("status"))
+
+
+def balance_conflicts(spark: SparkSession, tables_dir: str, start=dt.date(2018, 1, 1),
+                      end=dt.date(2018, 12, 31)) -> DataFrame:
+    """Accounts the daily balance series leaves out, from which day and why.
+
+    An account-day with two sides, two different turnover rows, or (on the first
+    day) two seed rows would multiply the account's balance rows; the series drops
+    the account from that day on, and this report lists those accounts.
+    """
+    t = Tables(spark, tables_dir)
+    _, _, left_out = balance_period_rows(t, to_date(start), to_date(end))
+    return left_out
