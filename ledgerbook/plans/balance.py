@@ -19,7 +19,7 @@ from ledgerbook.functions.dates import as_date, to_date, valid_on
 from ledgerbook.functions.money import convert
 from ledgerbook.operators.balances import balance_day, balance_series
 from ledgerbook.operators.joins import broadcast_if_bounded
-from ledgerbook.plans.turnover import _days, account_turnover, write_turnover
+from ledgerbook.plans.turnover import _days, account_turnover
 from ledgerbook.schemas import BALANCE, BALANCE_COLUMNS
 from ledgerbook.sources.tables import Tables
 from ledgerbook.sources.warehouse import Warehouse, wall_clock
@@ -98,18 +98,21 @@ def balance_period_rows(tables: Tables, start: dt.date, end: dt.date,
 
 def account_balance_period(spark: SparkSession, tables_dir: str, start=dt.date(2018, 1, 1),
                            end=dt.date(2018, 1, 31), warehouse: Warehouse | None = None,
-                           turnover: DataFrame | None = None) -> DataFrame:
+                           turnover: DataFrame | None = None,
+                           seed: DataFrame | None = None) -> DataFrame:
     """Dense daily balances of a period with its seed, written to the balance mart.
 
-    Accounts left out for conflicting rows are written to
+    ``turnover`` and ``seed`` pass mart rows already written (the seed is then not
+    written again).  Accounts left out for conflicting rows are written to
     ``dm_account_balance_left_out``.
     """
     s, e = to_date(start), to_date(end)
     tables = Tables(spark, tables_dir)
     wh = warehouse or Warehouse(spark)
-    seed, balances, left_out = balance_period_rows(tables, s, e, turnover)
+    seed_written = seed is not None
+    seed, balances, left_out = balance_period_rows(tables, s, e, turnover, seed)
     seed_day = s - dt.timedelta(days=1)
-    seed_rows = write_balances(wh, seed, [seed_day], PROC_OPENING)
+    seed_rows = seed if seed_written else write_balances(wh, seed, [seed_day], PROC_OPENING)
     day_rows = write_balances(wh, balances, _days(s, e), PROC_BALANCE)
     wh.overwrite("dm_account_balance_left_out", left_out, LEFT_OUT)
     return seed_rows.unionByName(day_rows)
@@ -122,11 +125,3 @@ def account_balance_full_history(spark: SparkSession, tables_dir: str,
     return account_balance_period(spark, tables_dir, start, end, warehouse)
 
 
-def balances_with_turnover_mart(spark: SparkSession, tables_dir: str, start: dt.date,
-                                end: dt.date, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Write the turnover and balance marts of a period; return (turnover, balances) as
-    read back from the marts."""
-    tables = Tables(spark, tables_dir)
-    turnover = write_turnover(wh, account_turnover(tables, start, end), start, end)
-    balances = account_balance_period(spark, tables_dir, start, end, wh, turnover=turnover)
-    return turnover, balances
