@@ -33,8 +33,7 @@ def account_version_as_of(spark: SparkSession, tables_dir: str, start=dt.date(20
     p = t.postings.where(F.col("oper_date").between(as_date(to_date(start)),
                                                     as_date(to_date(end))))
     legs = split_legs(p, carry=("oper_date",))
-    versions = t.accounts.select("account_rk", "data_actual_date", "data_actual_end_date",
-                                 "char_type", "currency_rk")
+    versions = t.account_versions("data_actual_end_date", "char_type", "currency_rk")
     joined = join_as_of(legs, versions, "account_rk", "oper_date",
                         version_columns=["data_actual_date", "char_type", "currency_rk"])
     return joined.select("oper_date", "account_rk", "leg", "amount", "data_actual_date",
@@ -140,9 +139,9 @@ def ledger_daily_turnover(spark: SparkSession, tables_dir: str, start=dt.date(20
     """Daily ruble turnover per ledger account, rolled up from account turnover."""
     t = Tables(spark, tables_dir)
     turnover = account_turnover(t, start, end)
-    versions = t.accounts.select("account_rk", "data_actual_date", "data_actual_end_date",
-                                 F.substring("account_number", 1, LEDGER_PREFIX_LENGTH)
-                                 .alias("ledger_account"))
+    versions = t.account_versions("data_actual_end_date", "account_number").select(
+        "account_rk", "data_actual_date", "data_actual_end_date",
+        F.substring("account_number", 1, LEDGER_PREFIX_LENGTH).alias("ledger_account"))
     joined = join_as_of(turnover, versions, "account_rk", "on_date", how="inner",
                         version_columns=["ledger_account"])
     return joined.groupBy("on_date", "ledger_account").agg(

@@ -92,7 +92,8 @@ def balance_period_rows(tables: Tables, start: dt.date, end: dt.date,
     """(seed rows, balances of [start, end], accounts left out) as DataFrames."""
     seed = opening_rows(tables, start - dt.timedelta(days=1)) if seed is None else seed
     turnover = account_turnover(tables, start, end) if turnover is None else turnover
-    balances, left_out = balance_series(tables.accounts, turnover, seed, start, end)
+    versions = tables.account_versions("data_actual_end_date", "char_type")
+    balances, left_out = balance_series(versions, turnover, seed, start, end)
     return seed, balances, left_out
 
 

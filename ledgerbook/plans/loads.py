@@ -208,8 +208,8 @@ def _log_rows(status: DataFrame, began, ended) -> DataFrame:
     """Load-log rows from per-file status, ids distinct and positive."""
     return status.select(
         (F.monotonically_increasing_id() + 1).alias("id"),
-        F.lit(began).cast("timestamp_ntz").alias("start_time"),
-        F.lit(ended).cast("timestamp_ntz").alias("end_time"),
+        F.lit(began.isoformat(sep=" ")).cast("timestamp_ntz").alias("start_time"),
+        F.lit(ended.isoformat(sep=" ")).cast("timestamp_ntz").alias("end_time"),
         F.when(F.col("accepted"), "SUCCESS").otherwise("FAILED").alias("status"),
         F.when(~F.col("accepted"), F.concat(F.lit("rejected: "), F.col("bad_lines").cast("string"),
                                             F.lit(" bad line(s), rules "),

@@ -72,8 +72,10 @@ def account_turnover(tables: Tables, start, end, include_one_sided: bool = False
     p = tables.postings if postings is None else postings
     p = p.where(F.col("oper_date").between(as_date(start), as_date(end)))
     sums = daily_side_sums(p)
-    return turnover_from_sums(sums, tables.accounts_raw, tables.accounts, tables.rates,
-                              start, end, include_one_sided)
+    versions = tables.account_versions("data_actual_end_date", "currency_rk")
+    rates = tables.rate_versions("data_actual_end_date", "reduced_cource", "code_iso_num")
+    return turnover_from_sums(sums, tables.accounts_raw, versions, rates, start, end,
+                              include_one_sided)
 
 
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:

@@ -107,3 +107,16 @@ class Tables:
     @property
     def chart(self) -> DataFrame:
         return last_row_per_key(self.chart_raw, CHART_KEY, LOAD_ORDER, CHART_COLUMNS)
+
+    def account_versions(self, *columns: str) -> DataFrame:
+        """Account versions with only the named columns (keys always kept).
+
+        The last row per key does not depend on which columns are carried, so
+        carrying only the needed ones lets the scan read only those columns.
+        """
+        cols = ACCOUNT_KEY + [c for c in columns if c not in ACCOUNT_KEY]
+        return last_row_per_key(self.accounts_raw, ACCOUNT_KEY, LOAD_ORDER, cols)
+
+    def rate_versions(self, *columns: str) -> DataFrame:
+        cols = RATE_KEY + [c for c in columns if c not in RATE_KEY]
+        return last_row_per_key(self.rates_raw, RATE_KEY, LOAD_ORDER, cols)

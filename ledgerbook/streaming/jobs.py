@@ -78,8 +78,8 @@ def stream_landing_files(spark: SparkSession, landing_dir: str, warehouse: Wareh
         rows, status = landing.accepted_rows(batch, POSTING_FILE)
         _batch_write(rows.select(*[f.name for f in LOADED_POSTING.fields]), out, batch_id)
         log = status.select(
-            F.lit(began).cast("timestamp_ntz").alias("start_time"),
-            F.lit(wall_clock()).cast("timestamp_ntz").alias("end_time"),
+            F.lit(began.isoformat(sep=" ")).cast("timestamp_ntz").alias("start_time"),
+            F.lit(wall_clock().isoformat(sep=" ")).cast("timestamp_ntz").alias("end_time"),
             F.when(F.col("accepted"), "SUCCESS").otherwise("FAILED").alias("status"),
             F.when(~F.col("accepted"), F.concat(F.lit("rejected: "), F.col("first_error")))
             .alias("error_message"),
@@ -167,7 +167,9 @@ class MartStream:
                 .groupBy("on_date", "account_rk")
                 .agg(F.sum("credit_amount").alias("credit_amount"),
                      F.sum("debet_amount").alias("debet_amount")))
-        rows = turnover_from_sums(sums, self.tables.accounts_raw, self.tables.accounts,
+        rows = turnover_from_sums(sums, self.tables.accounts_raw,
+                                  self.tables.account_versions("data_actual_end_date",
+                                                               "currency_rk"),
                                   self.tables.rates, min(touched), max(touched))
         began = wall_clock()
         counts, _ = self.wh.replace_dates("dm_account_turnover_f", rows.select(*TURNOVER_COLUMNS),
@@ -185,8 +187,8 @@ class MartStream:
         self.wh.ensure(out_table, LEFT_OUT)
         earlier_out = self.wh.read(out_table).where(F.col("from_date") < as_date(first_day))
         earlier_out = self.wh.stage(earlier_out, "left_out_before")
-        accounts = self.tables.accounts.join(earlier_out.select("account_rk"), "account_rk",
-                                             "left_anti")
+        accounts = self.tables.account_versions("data_actual_end_date", "char_type").join(
+            earlier_out.select("account_rk"), "account_rk", "left_anti")
         turnover = self.wh.read("dm_account_turnover_f").where(
             F.col("on_date").between(as_date(first_day), as_date(self.end)))
         turnover = self.wh.stage(turnover, "turnover_from")
