@@ -32,6 +32,13 @@ from ledgerbook.sources.tables import (ACCOUNT_COLUMNS, ACCOUNT_KEY, BALANCE_KEY
 from ledgerbook.sources.warehouse import Warehouse, wall_clock
 
 
+LOAD_SUMMARY = T.StructType([T.StructField("target", T.StringType()),
+                             T.StructField("files_ok", T.LongType()),
+                             T.StructField("files_failed", T.LongType()),
+                             T.StructField("rows_in", T.LongType()),
+                             T.StructField("rows_after", T.LongType())])
+
+
 class LoadRejected(RuntimeError):
     """Raised after logging when a load rejected at least one file."""
 
@@ -54,11 +61,13 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Se
 def upsert_counts_of(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: inserted (distinct batch keys new to the target), updated (the other
     batch rows, repeated keys included) and total batch rows."""
-    new_keys = batch.select(*keys).distinct().join(target.select(*keys), list(keys), "left_anti")
-    total = batch.agg(F.count("*").alias("total"))
-    inserted = new_keys.agg(F.count("*").alias("inserted"))
-    return inserted.crossJoin(total).select(
-        "inserted", (F.col("total") - F.col("inserted")).alias("updated"), "total")
+    known = target.select(*keys).distinct().withColumn("_known", F.lit(True))
+    flagged = batch.select(*keys).join(known, list(keys), "left")
+    counts = flagged.agg(
+        F.count_distinct(F.when(F.col("_known").isNull(), F.struct(*keys))).alias("inserted"),
+        F.count("*").alias("total"))
+    return counts.select("inserted", (F.col("total") - F.col("inserted")).alias("updated"),
+                         "total")
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -301,14 +310,12 @@ def load_detail_layer(spark: SparkSession, tables_dir: str, warehouse: Warehouse
     job = DetailLoad(spark, tables_dir, warehouse)
     summaries, statuses = [], []
 
-    def summary(target: str, status: DataFrame, rows_after: DataFrame) -> DataFrame:
+    def summary(target: str, status: DataFrame, rows_after: DataFrame) -> tuple:
         s = status.agg(F.count_if("accepted").alias("files_ok"),
                        F.count_if(~F.col("accepted")).alias("files_failed"),
                        F.coalesce(F.sum(F.when(F.col("accepted"), F.col("data_lines"))),
-                                  F.lit(0)).cast("bigint").alias("rows_in"))
-        return s.crossJoin(rows_after.agg(F.count("*").alias("rows_after"))) \
-            .select(F.lit(target).alias("target"), "files_ok", "files_failed", "rows_in",
-                    "rows_after")
+                                  F.lit(0)).cast("bigint").alias("rows_in")).first()
+        return (target, s.files_ok, s.files_failed, s.rows_in, rows_after.count())
 
     posted, st = job.append(POSTING_FILE, LOADED_POSTING)
     statuses.append(st)
@@ -333,10 +340,7 @@ def load_detail_layer(spark: SparkSession, tables_dir: str, warehouse: Warehouse
     for s in statuses[1:]:
         all_status = all_status.unionByName(s)
     log = job.log(all_status, began)
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    result = job.wh.stage(out, "load_summary")
+    result = job.wh.stage(spark.createDataFrame(summaries, LOAD_SUMMARY), "load_summary")
     if strict and log.where(F.col("status") == "FAILED").limit(1).count():
         raise LoadRejected("some delivered files were rejected; see the load log")
     return result
