@@ -102,7 +102,7 @@ def stream_load_log(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 # reload dedup ----------------------------------------------------------------------
 def stream_reload_dedup(spark: SparkSession, arrivals_dir: str, warehouse: Warehouse,
-                        checkpoint: str | None = None, max_files: int = 32) -> DataFrame:
+                        checkpoint: str | None = None, max_files: int = 128) -> DataFrame:
     """Postings without the rows that a later-day load of the same file repeated.
 
     The state is one row per source file: the first day it was loaded.  Each batch
@@ -211,7 +211,7 @@ def _posting_stream(spark: SparkSession, arrivals_dir: str, max_files: int) -> D
 
 def stream_turnover(spark: SparkSession, arrivals_dir: str, tables_dir: str,
                     warehouse: Warehouse, start=dt.date(2018, 1, 1), end=dt.date(2018, 12, 31),
-                    checkpoint: str | None = None, max_files: int = 64) -> DataFrame:
+                    checkpoint: str | None = None, max_files: int = 128) -> DataFrame:
     """Maintain the turnover mart from arriving postings; return the mart afterwards."""
     job = MartStream(spark, tables_dir, warehouse, start, end, balances=False)
     _run(_posting_stream(spark, arrivals_dir, max_files), job.handle,
@@ -221,7 +221,7 @@ def stream_turnover(spark: SparkSession, arrivals_dir: str, tables_dir: str,
 
 def stream_balances(spark: SparkSession, arrivals_dir: str, tables_dir: str,
                     warehouse: Warehouse, start=dt.date(2018, 1, 1), end=dt.date(2018, 12, 31),
-                    checkpoint: str | None = None, max_files: int = 64) -> DataFrame:
+                    checkpoint: str | None = None, max_files: int = 128) -> DataFrame:
     """Maintain the turnover and balance marts from arriving postings; return balances.
 
     The opening seed is written first; each batch then restates turnover for its
