@@ -11,7 +11,8 @@ by their date column.  Writes go through a staging folder first, so that
 
 ``replace_dates`` gives the delete-then-insert semantics of a day job: every
 requested day is replaced, and a requested day that now has no rows is emptied.
-The procedure log gets one row per (procedure, day) that wrote rows.
+The procedure log gets one row per (procedure, day) that wrote rows; it is kept
+append-only and read as the latest row per (procedure, day).
 """
 
 from __future__ import annotations
@@ -134,8 +135,8 @@ class Warehouse:
                       start: dt.datetime, end: dt.datetime) -> None:
         """One proc-log row per date that wrote rows; dates without rows log nothing.
 
-        The log is keyed by (procedure, date): a rerun replaces the earlier row of
-        the same procedure and date, so repeating a job leaves one row per key.
+        The stored log is append-only, so it keeps the history of every run;
+        ``procedure_log`` reads it as one row per (procedure, date), the latest.
         """
         self.ensure("proc_log", PROC_LOG)
         days = sorted(d for d, n in counts.items() if n > 0)
@@ -144,10 +145,19 @@ class Warehouse:
         first = self._next_id("proc_log", "log_id")
         rows = [(first + i, proc_name, d, start, end, end - start, int(counts[d]))
                 for i, d in enumerate(days)]
-        new = self.spark.createDataFrame(rows, PROC_LOG)
-        kept = self.read("proc_log").join(new.select("proc_name", "on_date"),
-                                          ["proc_name", "on_date"], "left_anti")
-        self.overwrite("proc_log", kept.unionByName(new), PROC_LOG)
+        self._insert(self.name("proc_log"), self.spark.createDataFrame(rows, PROC_LOG), False)
+
+    def procedure_log(self) -> DataFrame:
+        """The procedure log as of the latest run: one row per (procedure, date).
+
+        A rerun of a job replaces what it covers, so its latest log row per date is
+        the one that describes the mart; earlier rows stay in the stored history.
+        """
+        self.ensure("proc_log", PROC_LOG)
+        latest = self.read("proc_log").groupBy("proc_name", "on_date").agg(
+            F.max("log_id").alias("log_id"))
+        return self.read("proc_log").join(latest, ["proc_name", "on_date", "log_id"]) \
+            .select(*PROC_LOG.fieldNames())
 
     def log_loads(self, rows: Sequence[tuple]) -> None:
         """Append load-log rows: (start, end, status, error_message, file_name, count)."""

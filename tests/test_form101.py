@@ -82,3 +82,24 @@ def test_identity_checks_flag_broken_rows(spark):
     failures = form101.identity_checks(report).collect()
     assert failures and all(f.ledger_account is None for f in failures)
     assert {f.check_name for f in failures} >= {"sum_balance_in"}
+
+
+def test_month_close_rerun_leaves_same_marts_and_log(spark):
+    from ledgerbook.plans import close
+    from ledgerbook.sources.warehouse import Warehouse
+
+    folder = january_ledger(spark)
+    wh = Warehouse(spark)
+    first = sorted(map(tuple, close.month_close(spark, folder, warehouse=wh).collect()), key=str)
+    log1 = sorted((r.proc_name, r.on_date, r.row_count) for r in wh.procedure_log().collect())
+    again = sorted(map(tuple, close.month_close(spark, folder, warehouse=wh).collect()), key=str)
+    log2 = sorted((r.proc_name, r.on_date, r.row_count) for r in wh.procedure_log().collect())
+    assert first == again and log1 == log2
+    procs = {p for p, _, _ in log1}
+    assert procs == {"ds.fill_account_turnover_f", "ds.fill_account_balance_2017_12_31_f",
+                     "ds.fill_account_balance_f", "dm.fill_f101_round_f"}
+    turnover_days = sorted(d for p, d, _ in log1 if p == "ds.fill_account_turnover_f")
+    assert [d.day for d in turnover_days] == [9, 15, 31]
+    assert len([1 for p, _, _ in log1 if p == "ds.fill_account_balance_f"]) == 31
+    table = sorted(map(tuple, wh.read("dm_account_balance_f").collect()), key=str)
+    assert len(table) == 96
