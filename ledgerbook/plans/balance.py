@@ -82,7 +82,8 @@ def account_balance_day(spark: SparkSession, tables_dir: str, on_date=dt.date(20
     wh = warehouse or Warehouse(spark)
     previous = opening_rows(tables, d - dt.timedelta(days=1))
     turnover = account_turnover(tables, d, d)
-    rows = balance_day(tables.accounts, turnover, previous, d)
+    rows = balance_day(tables.account_versions("data_actual_end_date", "char_type"), turnover,
+                       previous, d)
     return write_balances(wh, rows, [d], PROC_BALANCE)
 
 

@@ -27,7 +27,7 @@ from ledgerbook.sources.tables import Tables
 
 def overlapping_account_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of versions of one account whose validity overlaps (end dates inclusive)."""
-    acc = Tables(spark, tables_dir).accounts
+    acc = Tables(spark, tables_dir).account_versions("data_actual_end_date")
     pairs = overlapping_pairs(acc, "account_rk", "data_actual_date", "data_actual_end_date")
     return pairs.select("account_rk", "first_start", "second_start",
                         F.least("first_end", "second_end").alias("overlap_end"))
@@ -47,7 +47,7 @@ def _code_points(col: str):
 
 def account_side_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account versions whose side is not exactly the Cyrillic asset or liability letter."""
-    acc = Tables(spark, tables_dir).accounts
+    acc = Tables(spark, tables_dir).account_versions("char_type")
     bad = acc.where(~F.col("char_type").isin(*SIDES) | F.col("char_type").isNull())
     return bad.select("account_rk", "data_actual_date", "char_type",
                       _code_points("char_type").alias("code_points"))
@@ -57,7 +57,8 @@ def rate_gaps(spark: SparkSession, tables_dir: str, year: int = 2018) -> DataFra
     """Runs of days of ``year`` on which a held foreign currency has no usable rate."""
     t = Tables(spark, tables_dir)
     start, end = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    currencies = (t.accounts.where(~F.col("currency_code").isin(*RUBLE_CODES))
+    currencies = (t.account_versions("currency_rk", "currency_code")
+                  .where(~F.col("currency_code").isin(*RUBLE_CODES))
                   .select("currency_rk").distinct())
     days = currencies.select("currency_rk", F.explode(F.sequence(
         as_date(start), as_date(end), F.expr("interval 1 day"))).alias("on_date"))
@@ -76,7 +77,8 @@ def account_number_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     ledgers = broadcast_if_bounded(
         t.chart_raw.select(F.col("ledger_account").cast("string").alias("_ledger")).distinct())
-    acc = t.accounts.withColumn("_prefix", F.substring("account_number", 1, LEDGER_PREFIX_LENGTH))
+    acc = t.account_versions("account_number", "currency_code") \
+        .withColumn("_prefix", F.substring("account_number", 1, LEDGER_PREFIX_LENGTH))
     acc = acc.join(ledgers, acc["_prefix"] == ledgers["_ledger"], "left")
     num = F.col("account_number")
     issues = F.array(
@@ -142,7 +144,7 @@ def dormant_accounts(spark: SparkSession, tables_dir: str, year_end=dt.date(2018
     end = to_date(year_end)
     since = end - dt.timedelta(days=quiet_days - 1)
     d = as_date(end)
-    open_accounts = t.accounts.where(
+    open_accounts = t.account_versions("data_actual_end_date").where(
         (F.col("data_actual_date") <= d)
         & (F.col("data_actual_end_date").isNull() | (F.col("data_actual_end_date") >= d))
     ).select("account_rk").distinct()
@@ -190,7 +192,7 @@ def ledger_prefix_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerbook.plans.form101 import ledger_accounts
 
     t = Tables(spark, tables_dir)
-    return ledger_accounts(t.accounts, t.chart).select(
+    return ledger_accounts(t.account_versions("account_number", "char_type"), t.chart).select(
         "account_rk", "data_actual_date", "account_number",
         F.col("_ledger").cast("int").alias("ledger_account"), "chart_start_date", "chapter",
         "char_type", "chart_characteristic")
