@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import valid_on
@@ -59,5 +59,34 @@ def lookup_or_default(df: DataFrame, dictionary: DataFrame, left_key: str, right
                          F.coalesce(F.col("_d_value"), F.lit(default)).alias(alias or value))
 
 
-def equal_or_both_null(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+def join_as_of_skewed(facts: DataFrame, versions: DataFrame, key: str, day_col: str,
+                      salt_columns: Sequence[str], buckets: int = 16,
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                      version_columns: Sequence[str] | None = None,
+                      inclusive_end: bool = False) -> DataFrame:
+    """``join_as_of`` (left) for facts whose key is hot, e.g. one account on a large
+    share of posting legs.
+
+    A versions side within ``max_broadcast_rows`` is broadcast, so no key is ever
+    shuffled.  A larger one is joined on (key, salt): every fact row gets a salt
+    from a hash of ``salt_columns`` (deterministic, so a retried task salts alike)
+    and every version is repeated once per salt, which splits a hot key over
+    ``buckets`` tasks while each fact still meets every version of its key.
+    """
+    n = versions.limit(max_broadcast_rows + 1).count()
+    if n <= max_broadcast_rows:
+        return join_as_of(facts, F.broadcast(versions), key, day_col,
+                          version_columns=version_columns, inclusive_end=inclusive_end)
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*salt_columns), F.lit(buckets)))
+    spread = versions.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    vcols = list(version_columns) if version_columns is not None else \
+        [c for c in versions.columns if c != key]
+    v = spread.select(F.col(key).alias("_v_key"), F.col("_salt").alias("_v_salt"),
+                      *[F.col(c).alias(f"_v_{c}") for c in
+                        set(vcols) | {"data_actual_date", "data_actual_end_date"}])
+    cond = ((salted[key] == v["_v_key"]) & (salted["_salt"] == v["_v_salt"])
+            & valid_on(v["_v_data_actual_date"], v["_v_data_actual_end_date"], salted[day_col],
+                       inclusive_end))
+    joined = salted.join(v, cond, "left")
+    return joined.select(*[salted[c] for c in facts.columns],
+                         *[F.col(f"_v_{c}").alias(c) for c in vcols])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import as_date, to_date
-from ledgerbook.operators.joins import join_as_of
+from ledgerbook.operators.joins import join_as_of, join_as_of_skewed
 from ledgerbook.operators.legs import posting_legs as split_legs
 from ledgerbook.operators.rates import rate_calendar
 from ledgerbook.plans.turnover import account_turnover
@@ -28,14 +28,20 @@ def posting_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_version_as_of(spark: SparkSession, tables_dir: str, start=dt.date(2018, 1, 1),
                           end=dt.date(2018, 1, 31)) -> DataFrame:
-    """January legs with every account version valid on their day (exclusive end)."""
+    """January legs with every account version valid on their day (exclusive end).
+
+    Legs are skewed (one account carries a large share of them), so the join
+    broadcasts the versions when they are small enough and otherwise salts the
+    hot key across tasks.
+    """
     t = Tables(spark, tables_dir)
     p = t.postings.where(F.col("oper_date").between(as_date(to_date(start)),
                                                     as_date(to_date(end))))
     legs = split_legs(p, carry=("oper_date",))
     versions = t.account_versions("data_actual_end_date", "char_type", "currency_rk")
-    joined = join_as_of(legs, versions, "account_rk", "oper_date",
-                        version_columns=["data_actual_date", "char_type", "currency_rk"])
+    joined = join_as_of_skewed(legs, versions, "account_rk", "oper_date",
+                               salt_columns=["oper_date", "leg", "amount"],
+                               version_columns=["data_actual_date", "char_type", "currency_rk"])
     return joined.select("oper_date", "account_rk", "leg", "amount", "data_actual_date",
                          "char_type", "currency_rk")
 
