@@ -377,7 +377,3 @@ def csv_scan_inferred(spark: SparkSession, tables_dir: str, prefix: str = POSTIN
     renamed = [F.col(c).alias(names[i].lower()) if i < len(names) else F.col(c)
                for i, c in enumerate(data_cols)]
     return scanned.select("file_name", *renamed)
-
-
-def source_columns(spec: FileSpec) -> list[str]:
-    return spec.names

@@ -18,7 +18,7 @@ bytes 0x81, 0x8D, 0x8F, 0x90 and 0x9D.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,7 +136,6 @@ class FileSpec:
     detect_encoding: bool = False
     quoted: bool = False
     rules: tuple[str, ...] = ("field_count", "date", "number", "not_null", "length")
-    extra: dict = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:

@@ -19,7 +19,6 @@ input file counts exactly once however the stream is batched or restarted.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,9 +149,10 @@ class MartStream:
         s, e = as_date(self.start), as_date(self.end)
         sums = daily_side_sums(batch.where(F.col("oper_date").between(s, e)))
         _batch_write(sums, self.sums_path, batch_id)
-        touched = sorted(r[0] for r in spark_rows(
-            self.spark.read.parquet(f"{self.sums_path}/batch_id={batch_id}")
-            .select("on_date").distinct()))
+        # the days this batch touched: at most the days of the period
+        touched = sorted(r[0] for r in
+                         self.spark.read.parquet(f"{self.sums_path}/batch_id={batch_id}")
+                         .select("on_date").distinct().collect())
         if not touched:
             return
         self.restate_turnover(touched)
@@ -200,10 +200,6 @@ class MartStream:
         self.wh.overwrite(out_table, earlier_out.unionByName(left_out), LEFT_OUT)
 
 
-def spark_rows(df: DataFrame) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
 def _posting_stream(spark: SparkSession, arrivals_dir: str, max_files: int) -> DataFrame:
     return (spark.readStream.schema(POSTING_ARRIVAL).option("maxFilesPerTrigger", max_files)
             .parquet(arrivals_dir).select(*[f.name for f in POSTING.fields]))
@@ -238,7 +234,3 @@ def stream_balances(spark: SparkSession, arrivals_dir: str, tables_dir: str,
     _run(_posting_stream(spark, arrivals_dir, max_files), job.handle,
          _checkpoint(warehouse, "balances", checkpoint))
     return warehouse.read(BALANCE_MART).select(*BALANCE_COLUMNS)
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
