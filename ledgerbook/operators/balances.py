@@ -12,8 +12,9 @@ same numbers come from a running sum:
 1. explode each account version to the days it is valid in the period and keep
    distinct (account, day, side);
 2. attach that day's turnover and take the signed delta;
-3. label runs of consecutive days (day minus the row number within the account);
-4. take the running sum of deltas within (account, run);
+3. mark where runs of consecutive days start (the previous row is not yesterday);
+4. take the running sum of deltas within the account and subtract its value just
+   before the current run started, which is the running sum within the run;
 5. add the seed balance of the day before the period to the run that starts on
    the period's first day only: any later run follows a day without a row and so
    starts from 0.
@@ -37,8 +38,9 @@ from ledgerbook.schemas import MONEY, SIDE_ASSET, SIDE_LIABILITY, SIDES
 
 
 def valid_side_days(accounts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Distinct (account_rk, on_date, char_type) for days of [start, end] with a valid
-    version (inclusive end) whose side is exactly one of the two Cyrillic letters."""
+    """(account_rk, on_date, char_type) for days of [start, end] with a valid version
+    (inclusive end) whose side is exactly one of the two Cyrillic letters; overlapping
+    versions repeat a day."""
     s, e = as_date(start), as_date(end)
     first = F.greatest(F.col("data_actual_date"), s)
     last = F.least(F.coalesce(F.col("data_actual_end_date"), e), e)
@@ -48,7 +50,6 @@ def valid_side_days(accounts: DataFrame, start: dt.date, end: dt.date) -> DataFr
                        & (F.col("data_actual_end_date").isNull()
                           | (F.col("data_actual_end_date") >= s)))
         .select("account_rk", "char_type", F.explode(day_series(first, last)).alias("on_date"))
-        .distinct()
     )
 
 
@@ -65,56 +66,72 @@ def balance_series(accounts: DataFrame, turnover: DataFrame, seed: DataFrame,
     start - 1.  Returns (balances, left_out): balances has on_date, account_rk,
     balance_out, balance_out_rub (seed rows not included); left_out has
     account_rk, from_date, reason for accounts dropped on a conflicting day.
+
+    Every input is hash-partitioned by account once; the per-day aggregates, the
+    joins on (account, day) and the windows all reuse that partitioning, and all
+    windows share one (account, day) ordering, so the plan has one shuffle per
+    input and one sort.
     """
-    days = valid_side_days(accounts, start, end)
+    parts = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_acc = lambda df: df.repartition(parts, "account_rk")
 
-    sides = days.groupBy("account_rk", "on_date").agg(
-        F.count("*").alias("n_sides"), F.first("char_type").alias("char_type"))
+    # one row per valid account-day; two different sides show as min != max
+    sides = by_acc(valid_side_days(accounts, start, end)).groupBy("account_rk", "on_date").agg(
+        F.min("char_type").alias("char_type"), F.max("char_type").alias("_side_hi"))
 
-    t = turnover.select("on_date", "account_rk", "credit_amount", "debet_amount",
-                        "credit_amount_rub", "debet_amount_rub").distinct()
-    t = t.groupBy("account_rk", "on_date").agg(
-        F.count("*").alias("n_turn"),
-        F.first("credit_amount").alias("c"), F.first("debet_amount").alias("d"),
-        F.first("credit_amount_rub").alias("cr"), F.first("debet_amount_rub").alias("dr"))
+    # identical turnover rows count once; two different ones show as min != max
+    row = F.struct("credit_amount", "debet_amount", "credit_amount_rub", "debet_amount_rub")
+    t = by_acc(turnover.select("on_date", "account_rk", row.alias("r"))) \
+        .groupBy("account_rk", "on_date").agg(F.min("r").alias("t"), F.max("r").alias("_t_hi"))
 
     prev_day = as_date(start - dt.timedelta(days=1))
-    sd = seed.where(F.col("on_date") == prev_day).groupBy("account_rk").agg(
+    sd = by_acc(seed.where(F.col("on_date") == prev_day)).groupBy("account_rk").agg(
         F.count("*").alias("n_seed"),
         F.first("balance_out").alias("seed_out"), F.first("balance_out_rub").alias("seed_rub"))
 
     start_lit = as_date(start)
     rows = (sides.join(t, ["account_rk", "on_date"], "left")
             .join(sd, "account_rk", "left")
-            .withColumn("reason", F.when(F.col("n_sides") > 1, F.lit("two_sides"))
-                        .when(F.col("n_turn") > 1, F.lit("two_turnover_rows"))
+            .withColumn("reason", F.when(F.col("char_type") != F.col("_side_hi"),
+                                         F.lit("two_sides"))
+                        .when(~F.col("t").eqNullSafe(F.col("_t_hi")), F.lit("two_turnover_rows"))
                         .when((F.col("on_date") == start_lit) & (F.col("n_seed") > 1),
                               F.lit("two_previous_rows"))))
 
-    by_account = Window.partitionBy("account_rk")
+    ordered = Window.partitionBy("account_rk").orderBy("on_date")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn(
-        "first_conflict",
-        F.min(F.when(F.col("reason").isNotNull(), F.col("on_date"))).over(by_account))
+        "first_conflict", F.min(F.when(F.col("reason").isNotNull(), F.col("on_date"))).over(whole))
 
     left_out = (rows.where(F.col("on_date") == F.col("first_conflict"))
                 .select("account_rk", F.col("on_date").alias("from_date"), "reason"))
 
     kept = rows.where(F.col("first_conflict").isNull()
                       | (F.col("on_date") < F.col("first_conflict")))
-    ordered = by_account.orderBy("on_date")
     kept = (kept
-            .withColumn("run", F.date_sub(F.col("on_date"), F.row_number().over(ordered)))
-            .withColumn("delta", signed(F.col("char_type"), or_zero("d"), or_zero("c")))
-            .withColumn("delta_rub", signed(F.col("char_type"), or_zero("dr"), or_zero("cr"))))
-    in_run = Window.partitionBy("account_rk", "run").orderBy("on_date") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run_start = F.min("on_date").over(Window.partitionBy("account_rk", "run"))
-    starts_on_first = run_start == start_lit
+            .withColumn("delta", signed(F.col("char_type"), or_zero("t.debet_amount"),
+                                        or_zero("t.credit_amount")))
+            .withColumn("delta_rub", signed(F.col("char_type"), or_zero("t.debet_amount_rub"),
+                                            or_zero("t.credit_amount_rub")))
+            .withColumn("run_start", F.coalesce(
+                F.col("on_date") != F.date_add(F.lag("on_date").over(ordered), 1), F.lit(True)))
+            .withColumn("s", F.sum("delta").over(so_far))
+            .withColumn("sr", F.sum("delta_rub").over(so_far)))
+    # the running sums just before the current run began, and the run's first day
+    kept = (kept
+            .withColumn("s0", F.last(F.when(F.col("run_start"), F.col("s") - F.col("delta")),
+                                     ignorenulls=True).over(so_far))
+            .withColumn("sr0", F.last(F.when(F.col("run_start"), F.col("sr") - F.col("delta_rub")),
+                                      ignorenulls=True).over(so_far))
+            .withColumn("first_day", F.last(F.when(F.col("run_start"), F.col("on_date")),
+                                            ignorenulls=True).over(so_far)))
+    starts_on_first = F.col("first_day") == start_lit
     balances = kept.select(
         "on_date", "account_rk",
-        money(F.sum("delta").over(in_run)
+        money(F.col("s") - F.col("s0")
               + F.when(starts_on_first, or_zero("seed_out")).otherwise(0)).alias("balance_out"),
-        money(F.sum("delta_rub").over(in_run)
+        money(F.col("sr") - F.col("sr0")
               + F.when(starts_on_first, or_zero("seed_rub")).otherwise(0)).alias("balance_out_rub"),
     )
     return balances, left_out
