@@ -67,25 +67,21 @@ def balance_series(accounts: DataFrame, turnover: DataFrame, seed: DataFrame,
     balance_out, balance_out_rub (seed rows not included); left_out has
     account_rk, from_date, reason for accounts dropped on a conflicting day.
 
-    Every input is hash-partitioned by account once; the per-day aggregates, the
-    joins on (account, day) and the windows all reuse that partitioning, and all
-    windows share one (account, day) ordering, so the plan has one shuffle per
-    input and one sort.
+    The per-day aggregates are partial before their shuffle on (account, day) and
+    meet in a co-partitioned join; one shuffle by account then serves the seed join
+    and all windows, which share one (account, day) ordering and so one sort.
     """
-    parts = int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_acc = lambda df: df.repartition(parts, "account_rk")
-
     # one row per valid account-day; two different sides show as min != max
-    sides = by_acc(valid_side_days(accounts, start, end)).groupBy("account_rk", "on_date").agg(
+    sides = valid_side_days(accounts, start, end).groupBy("account_rk", "on_date").agg(
         F.min("char_type").alias("char_type"), F.max("char_type").alias("_side_hi"))
 
     # identical turnover rows count once; two different ones show as min != max
     row = F.struct("credit_amount", "debet_amount", "credit_amount_rub", "debet_amount_rub")
-    t = by_acc(turnover.select("on_date", "account_rk", row.alias("r"))) \
+    t = turnover.select("on_date", "account_rk", row.alias("r")) \
         .groupBy("account_rk", "on_date").agg(F.min("r").alias("t"), F.max("r").alias("_t_hi"))
 
     prev_day = as_date(start - dt.timedelta(days=1))
-    sd = by_acc(seed.where(F.col("on_date") == prev_day)).groupBy("account_rk").agg(
+    sd = seed.where(F.col("on_date") == prev_day).groupBy("account_rk").agg(
         F.count("*").alias("n_seed"),
         F.first("balance_out").alias("seed_out"), F.first("balance_out_rub").alias("seed_rub"))
 
