@@ -233,3 +233,41 @@ def balance_conflicts(spark: SparkSession, tables_dir: str, start=dt.date(2018,
     t = Tables(spark, tables_dir)
     _, _, left_out = balance_period_rows(t, to_date(start), to_date(end))
     return left_out
+
+
+def ruble_revaluation_gap(spark: SparkSession, tables_dir: str, year: int = 2018) -> DataFrame:
+    """Month-end foreign-currency balances: accumulated rubles against revalued rubles.
+
+    The balance mart accumulates each day's turnover converted at that day's rate
+    and never revalues the ruble balance.  For each month end of ``year`` and each
+    foreign-currency account (currency from the version valid that day, end
+    inclusive), the native balance is revalued at the rate valid that day (rate 1
+    when none) and compared with the accumulated ruble balance.
+    """
+    from ledgerbook.functions.dates import month_bounds
+    from ledgerbook.functions.money import convert
+
+    t = Tables(spark, tables_dir)
+    start, end = dt.date(year, 1, 1), dt.date(year, 12, 31)
+    _, balances, _ = balance_period_rows(t, start, end)
+    month_ends = [as_date(month_bounds(year, m)[1]) for m in range(1, 13)]
+    at_end = balances.where(F.col("on_date").isin(*month_ends))
+    versions = t.account_versions("data_actual_end_date", "currency_rk", "currency_code") \
+        .where(~F.col("currency_code").isin(*RUBLE_CODES))
+    foreign = at_end.join(
+        versions, (at_end["account_rk"] == versions["account_rk"])
+        & (versions["data_actual_date"] <= at_end["on_date"])
+        & (versions["data_actual_end_date"].isNull()
+           | (versions["data_actual_end_date"] >= at_end["on_date"])), "inner") \
+        .select(at_end["on_date"], at_end["account_rk"], versions["currency_rk"],
+                at_end["balance_out"], at_end["balance_out_rub"])
+    calendar = broadcast_if_bounded(
+        rate_calendar(t.rates, start, end).where(F.col("on_date").isin(*month_ends))
+        .select("currency_rk", "on_date", F.col("reduced_cource").alias("rate")))
+    priced = foreign.join(calendar, ["currency_rk", "on_date"], "left")
+    revalued = convert("balance_out", "rate")
+    return priced.select(
+        "on_date", "account_rk", "currency_rk", "balance_out", "balance_out_rub",
+        F.coalesce(F.col("rate"), F.lit(1).cast("decimal(14,8)")).alias("rate"),
+        revalued.alias("revalued_rub"),
+        (revalued - F.col("balance_out_rub")).cast("decimal(24,8)").alias("gap"))
