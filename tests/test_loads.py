@@ -88,3 +88,35 @@ def test_account_file_with_long_number_rejected_by_length(spark):
                                     "md_account_d_2.csv": [header, long_number]})
     checks = {(r.file_name, r.rule) for r in loads.constraint_check(spark, folder).collect()}
     assert checks == {("md_account_d_2.csv", "length")}
+
+
+BALANCE_HEADER = b"ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT"
+
+
+def test_single_table_reload_upserts_and_is_idempotent(spark):
+    import shutil
+
+    from tests.ledger_fixture import january_ledger
+
+    folder = january_ledger(spark)
+    lines = landing_folder(spark, {
+        "ft_balance_f_1.csv": [BALANCE_HEADER, b"31.12.2017;1;1;1500.00", b"31.12.2017;9;1;"],
+        "ft_balance_f_2.csv": [BALANCE_HEADER, b"31.12.2017;1;1;1600.00", b"31.12.2017;x;1;5"],
+        "ft_balance_f_3.csv": [BALANCE_HEADER, b"31.12.2017;9;3;7.5"],
+    })
+    shutil.copytree(os.path.join(lines, "landing_lines.parquet"),
+                    os.path.join(folder, "landing_lines.parquet"))
+    wh = Warehouse(spark)
+    first = {(r.on_date, r.account_rk): r for r in loads.load_single_table(spark, folder, wh).collect()}
+    # file 2 is rejected whole (a key that is not an integer), so account 1 keeps file 1's value;
+    # account 9 is inserted by file 1 and updated by file 3
+    assert first[(dt.date(2017, 12, 31), 1)].balance_out == Decimal("1500")
+    assert first[(dt.date(2017, 12, 31), 9)].balance_out == Decimal("7.5")
+    assert first[(dt.date(2017, 12, 31), 9)].currency_rk == 3
+    assert len(first) == 4
+    again = {(r.on_date, r.account_rk): tuple(r) for r in
+             loads.load_single_table(spark, folder, Warehouse(spark)).collect()}
+    assert again == {k: tuple(v) for k, v in first.items()}
+    log = {r.file_name: r.status for r in wh.read("data_load_log").collect()}
+    assert log == {"ft_balance_f_1.csv": "SUCCESS", "ft_balance_f_2.csv": "FAILED",
+                   "ft_balance_f_3.csv": "SUCCESS"}
