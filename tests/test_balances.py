@@ -12,10 +12,11 @@ from tests.compare import duck
 ASSET, LIABILITY = "А", "П"
 
 
-def day_by_day(folder: str, start: dt.date, end: dt.date):
+def day_by_day(folder: str, start: dt.date, end: dt.date,
+               turnover_statement: str = "account_turnover_period"):
     """Balances by looping over days: previous day's rows plus the day's turnover."""
     _, seed = duck(folder, statement("opening_balance"))
-    _, turn = duck(folder, statement("account_turnover_period"))
+    _, turn = duck(folder, statement(turnover_statement))
     _, versions = duck(folder, """
         SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY data_actual_date, account_rk
                ORDER BY src_file DESC, src_line DESC) AS rn FROM md_account) WHERE rn = 1""")
@@ -71,3 +72,24 @@ def test_period_has_one_row_per_account_day(spark, sf_small):
     df = balance.account_balance_period(spark, sf_small)
     keys = df.where("on_date > date'2017-12-31'").groupBy("on_date", "account_rk").count()
     assert keys.where("count > 1").count() == 0
+
+
+def test_snapshot_reconciliation_against_day_loop(spark, sf_dirty):
+    from ledgerbook.plans import checks
+
+    day = dt.date(2018, 6, 30)
+    _, rows = day_by_day(sf_dirty, dt.date(2018, 1, 1), day, "account_turnover_full_history")
+    computed = {acc: b for d, acc, b, _ in rows if d == day}
+    _, snaps = duck(sf_dirty, """
+        SELECT account_rk, balance_out FROM (SELECT *, row_number() OVER (PARTITION BY on_date,
+               account_rk ORDER BY src_file DESC, src_line DESC) AS rn FROM ft_balance)
+        WHERE rn = 1 AND on_date = DATE '2018-06-30'""")
+    got = {r.account_rk: r for r in checks.balance_snapshot_reconciliation(spark, sf_dirty).collect()}
+    assert set(got) == {acc for acc, _ in snaps}
+    for acc, snap in snaps:
+        r = got[acc]
+        comp = computed.get(acc)
+        assert r.computed_balance == comp
+        expected = ("null_snapshot" if snap is None else "missing" if comp is None
+                    else "match" if snap == comp else "differ")
+        assert r.status == expected
