@@ -93,6 +93,9 @@ def decoded_lines(lines: DataFrame, detect: bool) -> DataFrame:
     if not detect:
         return lines.withColumn("encoding", F.lit(ENCODINGS[0])) \
             .withColumn("text", F.decode(F.col("line"), "UTF-8"))
+    # one row per file joined to every line of it; adaptive execution sees the real
+    # size of this aggregate once it is materialized and broadcasts it, so a file
+    # holding most of the lines is not gathered on one task
     enc = file_encodings(lines).select("file_name", "encoding")
     return lines.join(enc, "file_name").withColumn("text", decode_as(F.col("line"),
                                                                      F.col("encoding")))
