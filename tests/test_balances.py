@@ -5,7 +5,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 from ledgerbook.plans import balance
-from ledgerbook.plans.sql import statement
+from ledgerbook.plans.statements import statement
 
 from tests.compare import duck
 

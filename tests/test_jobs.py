@@ -1,5 +1,5 @@
 from ledgerbook.jobs import JOBS
-from ledgerbook.plans.sql import available
+from ledgerbook.plans.statements import available
 
 
 def test_catalogue_covers_every_statement():
