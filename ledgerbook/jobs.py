@@ -82,4 +82,5 @@ JOBS: dict[str, Job] = {
     "counterparty_pair_turnover": analytics.counterparty_pair_turnover,
     "late_posting_restatement": analytics.late_posting_restatement,
     "ledger_daily_turnover": analytics.ledger_daily_turnover,
+    "ledger_turnover_by_side": analytics.ledger_turnover_by_side,
 }

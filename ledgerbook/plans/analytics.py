@@ -154,3 +154,26 @@ def ledger_daily_turnover(spark: SparkSession, tables_dir: str, start=dt.date(20
         F.sum("debet_amount_rub").cast(MONEY).alias("debet_amount_rub"),
         F.sum("credit_amount_rub").cast(MONEY).alias("credit_amount_rub"),
         F.countDistinct("account_rk").alias("accounts"))
+
+
+def ledger_turnover_by_side(spark: SparkSession, tables_dir: str, start=dt.date(2018, 1, 1),
+                            end=dt.date(2018, 12, 31)) -> DataFrame:
+    """Monthly ruble turnover per ledger account and account side.
+
+    Each turnover row takes the ledger prefix and side of every account version valid
+    on its day (exclusive end, as for turnover); the month's debit and credit are
+    summed per (month, ledger account, side), a cross-check of the trial balance,
+    whose turnover columns are grouped by ledger account only.
+    """
+    t = Tables(spark, tables_dir)
+    turnover = account_turnover(t, start, end)
+    versions = t.account_versions("data_actual_end_date", "account_number", "char_type").select(
+        "account_rk", "data_actual_date", "data_actual_end_date", "char_type",
+        F.substring("account_number", 1, LEDGER_PREFIX_LENGTH).alias("ledger_account"))
+    joined = join_as_of(turnover, versions, "account_rk", "on_date", how="inner",
+                        version_columns=["ledger_account", "char_type"])
+    return joined.groupBy(F.trunc("on_date", "month").alias("month"), "ledger_account",
+                          "char_type").agg(
+        F.sum("debet_amount_rub").cast(MONEY).alias("debet_amount_rub"),
+        F.sum("credit_amount_rub").cast(MONEY).alias("credit_amount_rub"),
+        F.countDistinct("account_rk").alias("accounts"))
