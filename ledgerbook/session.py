@@ -9,12 +9,15 @@ the session has none (local runs and tests only).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Folders made for local sessions that name none, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
@@ -39,19 +42,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a local one only if unset.
+    """The shared folder that the session names in ``spark.checkpoint.dir``.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared file system folder and is
-    used as is.  A session without one (a local run or a test) gets a new local
-    folder, which is also registered as the SparkContext checkpoint directory so
-    that ``DataFrame.checkpoint()`` works.
+    A local session without one gets a new local folder, the same for all its jobs.
+    A cluster's executors don't share a local folder, so there a missing setting is
+    an error.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_ROOTS.get(context.applicationId)
     if not root:
-        root = tempfile.mkdtemp(prefix="ledgerbook-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share; "
+                             "set it when the session is built")
+        root = _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="ledgerbook-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root
 
 
