@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerbook.llm import similar_sets
+from ledgerbook.llm import bpe, similar_sets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return similar_sets.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the bytes they decode to."""
+    ranks = bpe.read_ranks(tokenizer_dir)
+    tokens = _table(spark, tables_dir, "documents").select("doc_id", bpe.encoder(ranks)("text").alias("ids"))
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                         F.sha2(bpe.decoder(ranks)("ids"), 256).alias("decoded_sha256"))
