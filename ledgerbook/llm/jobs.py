@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerbook.llm import bpe, similar_sets
+from ledgerbook.llm import bpe, language, repetition, similar_sets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three folds of four; ``held_out`` marks the fourth."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", _fold(4) == 2)
+    return language.predict(docs.drop("lang"), language.train(docs.where("NOT held_out"))).drop("text")
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return similar_sets.similar_documents(_table(spark, tables_dir, "documents"))
@@ -24,3 +35,8 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                          F.sha2(bpe.decoder(ranks)("ids"), 256).alias("decoded_sha256"))
+
+
+def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of every document by how much of it is repeated."""
+    return repetition.repetition_rules(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
