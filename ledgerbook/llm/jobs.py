@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerbook.llm import bpe, language, repetition, similar_sets
+from ledgerbook.llm import bpe, language, quality, repetition, similar_sets
+from ledgerbook.llm.staging import stage
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,6 +24,15 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.predict(docs.drop("lang"), language.train(docs.where("NOT held_out"))).drop("text")
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of two folds of three."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", _fold(3) == 1)
+    rows = stage(quality.statistics(docs).drop("text"), "statistics")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality")
+    rules = quality.fit(rows.where("NOT held_out").join(labels, "doc_id"))
+    return quality.score(rows, rules).select("doc_id", "held_out", "score", "predicted")
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return similar_sets.similar_documents(_table(spark, tables_dir, "documents"))
