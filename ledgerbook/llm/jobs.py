@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerbook.llm import bpe, language, quality, repetition, similar_sets
+from ledgerbook.llm import bpe, html, language, quality, repetition, secrets, similar_sets
 from ledgerbook.llm.staging import stage
 
 
@@ -50,3 +50,14 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict of every document by how much of it is repeated."""
     return repetition.repetition_rules(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html.main_text(_table(spark, tables_dir, "pages"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of credentials in every document."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return secrets.find_secrets(docs, secrets.train(secrets.findings(docs))).drop("text")
