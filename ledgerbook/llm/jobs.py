@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerbook.llm import bpe, html, language, quality, repetition, secrets, similar_sets
+from ledgerbook.llm import (bpe, decontamination, html, language, passages, quality, repetition, secrets,
+                            similar_sets)
 from ledgerbook.llm.staging import stage
 
 
@@ -61,3 +62,13 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of credentials in every document."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return secrets.find_secrets(docs, secrets.train(secrets.findings(docs))).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")).drop("row_key")
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return passages.shared_passages(_table(spark, tables_dir, "documents"))
