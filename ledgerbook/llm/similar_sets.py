@@ -7,11 +7,11 @@ in each pair of neighbouring parts is left out in turn, and what remains is hash
 signature. Similar sets therefore always share a signature, and no other pairs are tried.
 
 * Equal sets are one set from the start; a task emits the signatures of a set once.
-* Members of a signature are first compared with one of them only. Pairs of members are
-  compared after that only where they are not yet connected, and only if their sizes and
-  parity sketches allow the similarity. Both bounds are exact: a parity differs only where
-  the sets do.
-* What is left is checked on the whole shingle sets.
+* Each set is first compared with a single one, the first of those it shares a signature with.
+  Other pairs are compared after that only where they are not yet connected.
+* Pairs are left out only if their sizes or parity sketches rule the similarity out. A parity
+  differs only where the sets do, so this loses none.
+* What is left is checked on the whole texts.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from ledgerbook.llm.staging import stage
 from ledgerbook.llm.words import mix, shingle_set, slices, split_words
 
 _SKETCH = [f"s{i}" for i in range(8)]
-_SKETCH_BITS = 64 * len(_SKETCH)
+#: Bits of a second sketch, which also tells sets of many thousand shingles apart.
+_FINE_BITS = 1 << 13
 
 
 def band_limits(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -55,10 +56,10 @@ def signatures(shingles: np.ndarray, percent: int, limits: np.ndarray) -> np.nda
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     """Bit i is the parity of the number of shingles that hash to i."""
-    at = (mix(shingles) >> np.uint64(20)).astype(np.int64) % _SKETCH_BITS
-    odd = (np.bincount(at, minlength=_SKETCH_BITS) & 1).astype(np.uint8)
+    at = (mix(shingles) >> np.uint64(20)).astype(np.int64) % bits
+    odd = (np.bincount(at, minlength=bits) & 1).astype(np.uint8)
     return np.packbits(odd).view(np.int64)
 
 
@@ -74,32 +75,38 @@ def _features(words: int, percent: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 w = split_words(part.column("text"), lower=True)
-                size, key, sketch, found = [], [], [], []
+                size, key, sketch, fine, found = [], [], [], [], []
                 for a, b in zip(w.first[:-1], w.first[1:]):
                     shingles = shingle_set(w.hashes[a:b], words)
                     size.append(len(shingles))
                     key.append(_set_id(shingles) if len(shingles) else None)
                     new = key[-1] is not None and key[-1] not in seen
                     seen.add(key[-1])
-                    sketch.append(parity_sketch(shingles) if new else np.zeros(len(_SKETCH), np.int64))
+                    sketch.append(parity_sketch(shingles, 64 * len(_SKETCH)) if new else np.zeros(len(_SKETCH), np.int64))
+                    fine.append(parity_sketch(shingles, _FINE_BITS) if new else None)
                     found.append(signatures(shingles, percent, limits).view(np.int64) if new else None)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(size, pa.int64()), pa.array(key, pa.int64()),
-                     *map(pa.array, np.array(sketch).T), pa.array(found, pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "set_id", *_SKETCH, "signatures"])
+                     *map(pa.array, np.array(sketch).T), pa.array(fine, pa.list_(pa.int64())),
+                     pa.array(found, pa.list_(pa.int64()))],
+                    ["id", "n_shingles", "set_id", *_SKETCH, "fine", "signatures"])
 
     return run
 
 
-def _shingles(words: int):
+def _compare(words: int, percent: int):
+    """Keep the pairs (a, b) of sets that are similar enough by their texts x and y."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                w = split_words(part.column("text"), lower=True)
-                sets = [shingle_set(w.hashes[a:b], words) for a, b in zip(w.first[:-1], w.first[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_id(s) for s in sets], pa.int64()),
-                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "shingles"])
+            for part in slices(batch, "x"):
+                sides = [split_words(part.column(c), lower=True) for c in ("x", "y")]
+                kept = []
+                for i, ids in enumerate(zip(part.column("a").to_pylist(), part.column("b").to_pylist())):
+                    x, y = (shingle_set(w.hashes[w.first[i]:w.first[i + 1]], words) for w in sides)
+                    shared = len(np.intersect1d(x, y, assume_unique=True))
+                    # Another text may have the same id.
+                    kept.append(ids == (_set_id(x), _set_id(y)) and 100 * shared >= percent * (len(x) + len(y) - shared))
+                yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return run
 
@@ -119,7 +126,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sketch = ", ".join(f"{s} bigint" for s in _SKETCH)
     features = stage(texts.mapInArrow(
         _features(words, percent),
-        f"id {id_type}, n_shingles bigint, set_id bigint, {sketch}, signatures array<bigint>"), "features")
+        f"id {id_type}, n_shingles bigint, set_id bigint, {sketch}, fine array<bigint>, signatures array<bigint>"), "features")
     known = features.where("id IS NOT NULL AND set_id IS NOT NULL")
     same = Window.partitionBy("signature")
     members = stage(
@@ -129,20 +136,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     profiles = stage(
         known.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
         .agg(F.min("id").alias("id"), F.min("n_shingles").alias("n"),
-             *(F.expr(f"max_by({s}, signatures IS NOT NULL)").alias(s) for s in _SKETCH)), "profiles")
+             *(F.expr(f"max_by({s}, fine IS NOT NULL)").alias(s) for s in _SKETCH), F.max("fine").alias("fine")), "profiles")
 
     def compare(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of sets that are similar enough by their whole shingle sets."""
-        pairs = stage(pairs, "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        ids = stage(profiles.join(wanted, "set_id", "left_semi").select("id", "set_id"), "compared")
-        sets = stage(
-            texts.join(ids.select("id").distinct(), "id", "left_semi").select("text")
-            .mapInArrow(_shingles(words), "set_id bigint, shingles array<bigint>")
-            .join(ids, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingles")
-        both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b") \
-            .withColumn("shared", F.size(F.array_intersect("x", "y")))
-        return stage(both.where(f"100 * shared >= {percent} * (size(x) + size(y) - shared)").select("a", "b"), "links")
+        fine = profiles.select("set_id", "id", "n", "fine")
+        pairs = stage(
+            pairs.join(fine.toDF("a", "a_id", "m", "x"), "a").join(fine.toDF("b", "b_id", "n", "y"), "b")
+            .where(f"{100 + percent} * aggregate(zip_with(x, y, (s, t) -> bit_count(s ^ t)), 0, (s, t) -> s + t) "
+                   f"<= {100 - percent} * (m + n)").select("a", "b", "a_id", "b_id"), "pairs")
+        ids = stage(pairs.select(F.explode(F.array("a_id", "b_id")).alias("id")).distinct(), "compared")
+        found = texts.join(ids, "id", "left_semi")
+        both = pairs.join(found.toDF("a_id", "x"), "a_id").join(found.toDF("b_id", "y"), "b_id").select("a", "b", "x", "y")
+        return stage(both.mapInArrow(_compare(words, percent), "a bigint, b bigint"), "links")
 
     differing = " + ".join(f"bit_count(p.{s} ^ q.{s})" for s in _SKETCH)
     possible = F.expr(f"{percent} * greatest(p.n, q.n) <= 100 * least(p.n, q.n) AND "
@@ -150,8 +156,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stars = members.where("set_id <> first").select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()
     links = compare(
         stars.join(profiles.alias("p"), F.expr("a = p.set_id"))
-        .join(profiles.alias("q"), F.expr("b = q.set_id") & possible).select("a", "b"))
-    joined = stage(profiles.drop("id").join(components(links).toDF("set_id", "component"), "set_id", "left")
+        .join(profiles.alias("q"), F.expr("b = q.set_id") & possible).groupBy("a").agg(F.min("b").alias("b")))
+    joined = stage(profiles.drop("id", "fine").join(components(links).toDF("set_id", "component"), "set_id", "left")
                    .withColumn("component", F.coalesce("component", "set_id")), "joined")
     apart = members.select("signature", "set_id").join(joined, "set_id")
     open_ = apart.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
