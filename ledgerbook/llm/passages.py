@@ -75,16 +75,21 @@ def _with_context(right: int):
                                              np.zeros(_SIDE, np.uint32)])
                     around = np.concatenate([np.arange(-1, -_SIDE - 1, -1), np.arange(right, right + _SIDE)]) + _SIDE
                     context = np.ascontiguousarray(padded[places[:, None] + around])
+                    # A text that repeats itself has many such suffixes alike: they are one row.
+                    alike: dict[tuple[int, bytes], list[int]] = {}
+                    for start, beside, place in zip(starts.view(np.int64).tolist(), context, places.tolist()):
+                        alike.setdefault((start, beside.tobytes()), []).append(place)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(starts.view(np.int64)), pa.array([x.tobytes() for x in context], pa.binary()),
-                         pa.array(np.full(len(places), part.column("key")[i].as_py(), np.int64)), pa.array(places, pa.int64())],
-                        ["beginning", "context", "key", "place"])
+                        [pa.array([x[0] for x in alike], pa.int64()), pa.array([x[1] for x in alike], pa.binary()),
+                         pa.array(np.full(len(alike), part.column("key")[i].as_py(), np.int64)),
+                         pa.array(list(alike.values()), pa.list_(pa.int64()))],
+                        ["beginning", "context", "key", "places"])
 
     return run
 
 
-def _extend(start: np.ndarray, context: np.ndarray, key: np.ndarray, place: np.ndarray, least: int) -> list[np.ndarray]:
-    """Key, begin, end and whether a document with a smaller key has it, of each extended suffix.
+def _extend(start: np.ndarray, context: np.ndarray, key: np.ndarray) -> list[np.ndarray]:
+    """Suffixes that another document shares when extended: row, words to the left, and if a smaller key has it.
 
     Suffixes with the same beginning are neighbours under every division of the words that are
     missing to ``least`` between the left and the right side.
@@ -114,7 +119,7 @@ def _extend(start: np.ndarray, context: np.ndarray, key: np.ndarray, place: np.n
         low = np.repeat(np.minimum.reduceat(key[rows], begins), size)
         several = low != np.repeat(np.maximum.reduceat(key[rows], begins), size)
         rows, low = rows[several], low[several]
-        found.append(np.stack([key[rows], place[rows] - n, place[rows] - n + least, low < key[rows]]))
+        found.append(np.stack([rows, np.full(len(rows), n), low < key[rows]]))
     return found
 
 
@@ -131,10 +136,16 @@ def _neighbours(least: int):
         held: list[pa.RecordBatch] = []
 
         def compare(table: pa.Table) -> pa.RecordBatch:
-            start, key, place = (table[c].to_numpy() for c in ("beginning", "key", "place"))
+            start, key = (table[c].to_numpy() for c in ("beginning", "key"))
+            places = table["places"].combine_chunks()
+            size, place = np.asarray(places.value_lengths()), np.asarray(places.flatten())
             context = np.frombuffer(b"".join(table["context"].to_pylist()), np.uint32).reshape(-1, 2 * _SIDE).astype(np.uint64)
-            found = _extend(start.view(np.uint64), context, key, place, least)
-            rows = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
+            found = _extend(start.view(np.uint64), context, key)
+            row, left, later = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+            n = size[row]
+            which = np.repeat(size.cumsum()[row] - n.cumsum(), n) + np.arange(n.sum())
+            begin = place[which] - np.repeat(left, n)
+            rows = np.stack([np.repeat(key[row], n), begin, begin + least, np.repeat(later, n)])
             rows = _joined(rows[:, np.lexsort((rows[1], rows[3], rows[0]))])
             return pa.RecordBatch.from_arrays([*map(pa.array, rows[:3]), pa.array(rows[3] > 0)], ["key", "begin", "end", "later"])
 
@@ -174,7 +185,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = stage(suffixes.join(common, "beginning", "left_semi").groupBy("key")
                    .agg(F.collect_set("beginning").alias("shared")), "suffixes")
     found = texts.dropDuplicates(["key"]).join(shared, "key").select("key", "text", "shared").mapInArrow(
-        _with_context(right), "beginning bigint, context binary, key bigint, place bigint")
+        _with_context(right), "beginning bigint, context binary, key bigint, places array<bigint>")
     spans = found.repartition("beginning").sortWithinPartitions("beginning", "context").mapInArrow(
         _neighbours(least), "key bigint, begin bigint, end bigint, later boolean")
     lists = spans.groupBy("key").agg(*(F.sort_array(F.collect_set(F.when(c, F.struct("begin", "end")))).alias(n)
