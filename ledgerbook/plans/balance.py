@@ -52,6 +52,24 @@ def opening_rows(tables: Tables, on_date: dt.date = OPENING_DATE) -> DataFrame:
                          convert("balance_out", "rate").alias("balance_out_rub"))
 
 
+def previous_balances(tables: Tables, on_date: dt.date,
+                      wh: Warehouse | None = None) -> tuple[DataFrame, bool]:
+    """The balances that the day after ``on_date`` starts from, and whether the mart has them.
+
+    They are the rows that the balance mart of ``wh`` stores for the day. Without any, the
+    opening snapshot is taken for its own day and rolled forward to a later one; an
+    earlier day has the snapshot of that day.
+    """
+    if wh is not None and wh.exists(BALANCE_MART):
+        stored = wh.read(BALANCE_MART).where(F.col("on_date") == as_date(on_date))
+        if not stored.isEmpty():
+            return stored.select(*BALANCE_COLUMNS), True
+    if on_date <= OPENING_DATE:
+        return opening_rows(tables, on_date), False
+    _, balances, _ = balance_period_rows(tables, OPENING_DATE + dt.timedelta(days=1), on_date)
+    return balances.where(F.col("on_date") == as_date(on_date)), False
+
+
 def write_balances(wh: Warehouse, rows: DataFrame, days: list[dt.date], proc: str
                    ) -> DataFrame:
     """Replace the days in the balance mart, log each day that wrote rows; return the rows."""
@@ -72,15 +90,11 @@ def opening_balance(spark: SparkSession, tables_dir: str, on_date=OPENING_DATE,
 
 def account_balance_day(spark: SparkSession, tables_dir: str, on_date=dt.date(2018, 1, 1),
                         warehouse: Warehouse | None = None) -> DataFrame:
-    """Balances of one day from the previous day's mart rows and the day's turnover.
-
-    The previous rows are the opening seed, so the default day is the first day
-    after the snapshot.
-    """
+    """Balances of one day from the previous day's (``previous_balances``) and the day's turnover."""
     d = to_date(on_date)
     tables = Tables(spark, tables_dir)
     wh = warehouse or Warehouse(spark)
-    previous = opening_rows(tables, d - dt.timedelta(days=1))
+    previous, _ = previous_balances(tables, d - dt.timedelta(days=1), wh)
     turnover = account_turnover(tables, d, d)
     rows = balance_day(tables.account_versions("data_actual_end_date", "char_type"), turnover,
                        previous, d)
@@ -91,7 +105,7 @@ def balance_period_rows(tables: Tables, start: dt.date, end: dt.date,
                         turnover: DataFrame | None = None,
                         seed: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(seed rows, balances of [start, end], accounts left out) as DataFrames."""
-    seed = opening_rows(tables, start - dt.timedelta(days=1)) if seed is None else seed
+    seed = previous_balances(tables, start - dt.timedelta(days=1))[0] if seed is None else seed
     turnover = account_turnover(tables, start, end) if turnover is None else turnover
     versions = tables.account_versions("data_actual_end_date", "char_type")
     balances, left_out = balance_series(versions, turnover, seed, start, end)
@@ -100,24 +114,26 @@ def balance_period_rows(tables: Tables, start: dt.date, end: dt.date,
 
 def account_balance_period(spark: SparkSession, tables_dir: str, start=dt.date(2018, 1, 1),
                            end=dt.date(2018, 1, 31), warehouse: Warehouse | None = None,
-                           turnover: DataFrame | None = None,
-                           seed: DataFrame | None = None) -> DataFrame:
-    """Dense daily balances of a period with its seed, written to the balance mart.
+                           turnover: DataFrame | None = None) -> DataFrame:
+    """Dense daily balances of a period with those of the day before, written to the balance mart.
 
-    ``turnover`` and ``seed`` pass mart rows already written (the seed is then not
-    written again).  Accounts left out for conflicting rows are written to
-    ``dm_account_balance_left_out``.
+    ``turnover`` passes turnover mart rows already written. Balances of the day before that
+    the mart stores are used and left as they are. Accounts left out for conflicting rows are
+    written to ``dm_account_balance_left_out``.
     """
     s, e = to_date(start), to_date(end)
     tables = Tables(spark, tables_dir)
     wh = warehouse or Warehouse(spark)
-    seed_written = seed is not None
-    seed, balances, left_out = balance_period_rows(tables, s, e, turnover, seed)
     seed_day = s - dt.timedelta(days=1)
-    seed_rows = seed if seed_written else write_balances(wh, seed, [seed_day], PROC_OPENING)
+    seed, stored = previous_balances(tables, seed_day, wh)
+    if stored:
+        seed = wh.stage(seed, "seed")  # the mart is about to change
+    else:
+        seed = write_balances(wh, seed, [seed_day], PROC_OPENING if seed_day <= OPENING_DATE else PROC_BALANCE)
+    _, balances, left_out = balance_period_rows(tables, s, e, turnover, seed)
     day_rows = write_balances(wh, balances, _days(s, e), PROC_BALANCE)
     wh.overwrite("dm_account_balance_left_out", left_out, LEFT_OUT)
-    return seed_rows.unionByName(day_rows)
+    return seed.unionByName(day_rows)
 
 
 def account_balance_full_history(spark: SparkSession, tables_dir: str,

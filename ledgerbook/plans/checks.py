@@ -35,7 +35,7 @@ def overlapping_account_versions(spark: SparkSession, tables_dir: str) -> DataFr
 
 def _code_points(col: str):
     """The characters of a text as 'U+XXXX' (at least 4 hex digits) joined by spaces."""
-    chars = F.filter(F.split(F.col(col), "(?!^)"), lambda ch: F.length(ch) > 0)
+    chars = F.regexp_extract_all(F.col(col), F.lit("(?s)."), F.lit(0))
 
     def code_point(ch):
         digits = F.conv(F.hex(F.encode(ch, "UTF-32")), 16, 16)
@@ -83,7 +83,7 @@ def account_number_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     num = F.col("account_number")
     issues = F.array(
         F.when(F.length(num) != ACCOUNT_NUMBER_LENGTH, F.lit("length")),
-        F.when(~num.rlike("^[0-9]*$"), F.lit("not_digits")),
+        F.when(num.rlike("[^0-9]"), F.lit("not_digits")),
         F.when(F.col("_ledger").isNull(), F.lit("no_ledger")),
         F.when(F.substring(num, 6, 3) != F.col("currency_code"), F.lit("currency")),
     )

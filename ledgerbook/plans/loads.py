@@ -14,6 +14,7 @@ appended batches, which live in the warehouse.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,8 +124,8 @@ def load_ledger_chart_conform(spark: SparkSession, tables_dir: str,
                               warehouse: Warehouse | None = None) -> DataFrame:
     """Upsert the chart batch into the 28-column chart table.
 
-    The whole load is rejected (no rows written) if any row breaks a character
-    limit or has a NULL key; the columns the file lacks are NULL.
+    The whole load is rejected, and the table stays as it is, if any row breaks a character
+    limit or has a NULL key. Columns that the file lacks keep their stored values.
     """
     began = wall_clock()
     batch = Tables(spark, tables_dir).chart_raw
@@ -134,19 +135,18 @@ def load_ledger_chart_conform(spark: SparkSession, tables_dir: str,
     broken = broken | F.col("ledger_account").isNull() | F.col("start_date").isNull()
     wh = warehouse or Warehouse(spark)
     wh.ensure("md_ledger_account_s", LEDGER_CHART_FULL)
-    rejected = batch.where(broken).limit(1).count() > 0
-    if rejected:
-        rows = _empty(spark, LEDGER_CHART_FULL)
-        status = ("FAILED", "a row breaks a length limit or has a NULL key", 0)
-    else:
+    status, error, n = "SUCCESS", None, 0
+    if batch.where(broken).isEmpty():
         merged = last_row_per_key(batch, CHART_KEY, LOAD_ORDER, CHART_COLUMNS)
-        rows = merged.select(*[F.col(f.name) if f.name in CHART_COLUMNS
-                               else F.lit(None).cast(f.dataType).alias(f.name)
-                               for f in LEDGER_CHART_FULL.fields])
-        status = ("SUCCESS", None, None)
-    n = wh.overwrite("md_ledger_account_s", rows, LEDGER_CHART_FULL)
-    wh.log_loads([(began, wall_clock(), status[0], status[1], "md_ledger_account.parquet",
-                   n if status[2] is None else status[2])])
+        stored = wh.read("md_ledger_account_s")
+        others = [f.name for f in LEDGER_CHART_FULL.fields if f.name not in CHART_COLUMNS]
+        rows = merged.join(stored.select(*CHART_KEY, *others), CHART_KEY, "left") \
+            .unionByName(stored.join(merged, CHART_KEY, "left_anti"))
+        n = merged.count()
+        wh.overwrite("md_ledger_account_s", rows, LEDGER_CHART_FULL)
+    else:
+        status, error = "FAILED", "a row breaks a length limit or has a NULL key"
+    wh.log_loads([(began, wall_clock(), status, error, "md_ledger_account.parquet", n)])
     return wh.read("md_ledger_account_s")
 
 
@@ -213,10 +213,10 @@ def constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.groupBy("file_name", "rule").agg(F.count("*").alias("bad_lines"))
 
 
-def _log_rows(status: DataFrame, began, ended) -> DataFrame:
-    """Load-log rows from per-file status, ids distinct and positive."""
+def _log_rows(status: DataFrame, began, ended, first_id: int) -> DataFrame:
+    """Load-log rows from per-file status, with distinct ids from ``first_id`` on."""
     return status.select(
-        (F.monotonically_increasing_id() + 1).alias("id"),
+        (F.monotonically_increasing_id() + first_id).alias("id"),
         F.lit(began.isoformat(sep=" ")).cast("timestamp_ntz").alias("start_time"),
         F.lit(ended.isoformat(sep=" ")).cast("timestamp_ntz").alias("end_time"),
         F.when(F.col("accepted"), "SUCCESS").otherwise("FAILED").alias("status"),
@@ -258,7 +258,8 @@ class DetailLoad:
         return self.wh.read(spec.target), status, batch
 
     def log(self, status: DataFrame, began) -> DataFrame:
-        log = _log_rows(status, began, wall_clock())
+        first_id = self.wh.next_id("data_load_log", LOAD_LOG)
+        log = self.wh.stage(_log_rows(status, began, wall_clock(), first_id), "load_log")
         self.wh.append("data_load_log", log, LOAD_LOG)
         return log
 
@@ -310,6 +311,10 @@ def load_detail_layer(spark: SparkSession, tables_dir: str, warehouse: Warehouse
     job = DetailLoad(spark, tables_dir, warehouse)
     summaries, statuses = [], []
 
+    def appended(target: str, base: DataFrame) -> DataFrame:
+        """Rows of an append target: the table as delivered and every batch loaded since."""
+        return base.select(F.lit(1)).unionAll(job.wh.read(f"{target}_delivered").select(F.lit(1)))
+
     def summary(target: str, status: DataFrame, rows_after: DataFrame) -> tuple:
         s = status.agg(F.count_if("accepted").alias("files_ok"),
                        F.count_if(~F.col("accepted")).alias("files_failed"),
@@ -317,15 +322,13 @@ def load_detail_layer(spark: SparkSession, tables_dir: str, warehouse: Warehouse
                                   F.lit(0)).cast("bigint").alias("rows_in")).first()
         return (target, s.files_ok, s.files_failed, s.rows_in, rows_after.count())
 
-    posted, st = job.append(POSTING_FILE, LOADED_POSTING)
+    _, st = job.append(POSTING_FILE, LOADED_POSTING)
     statuses.append(st)
-    base = job.tables.postings.select(F.lit(1).alias("x"))
-    summaries.append(summary("ft_posting", st, base.unionByName(posted.select(F.lit(1).alias("x")))))
+    summaries.append(summary("ft_posting", st, appended(POSTING_FILE.target, job.tables.postings)))
 
-    deals, st = job.append(DEAL_FILE, DEAL_LOADED)
+    _, st = job.append(DEAL_FILE, DEAL_LOADED)
     statuses.append(st)
-    base = job.tables.deals.select(F.lit(1).alias("x"))
-    summaries.append(summary("deal_info", st, base.unionByName(deals.select(F.lit(1).alias("x")))))
+    summaries.append(summary("deal_info", st, appended(DEAL_FILE.target, job.tables.deals)))
 
     balances, st, _ = job.upsert_into(BALANCE_FILE, job.tables.balance_snapshots,
                                       BALANCE_SNAPSHOT_COLUMNS)
@@ -354,26 +357,39 @@ def load_audit_log(spark: SparkSession, tables_dir: str,
     return wh.read("data_load_log").select(*[f.name for f in LOAD_LOG.fields])
 
 
-def csv_scan_inferred(spark: SparkSession, tables_dir: str, prefix: str = POSTING_FILE.prefix,
-                      sep: str = POSTING_FILE.sep, warehouse: Warehouse | None = None
-                      ) -> DataFrame:
-    """Read delivered files of one kind with column types inferred from their contents.
+def csv_scan_inferred(spark: SparkSession, tables_dir: str,
+                      warehouse: Warehouse | None = None) -> DataFrame:
+    """Read all delivered files with column types inferred from their contents.
 
-    The files' data lines are written as text files, one folder per delivered
-    file, and read back by Spark's CSV reader with schema inference; the folder
-    name gives the ``file_name`` column.  Column names come from the header line.
+    The data lines of each kind of file are written as text, one folder per delivered file,
+    and read back by Spark's CSV reader with schema inference. Column names come from the
+    kind's header line. A column that two kinds type differently is text.
     """
-    lines = Tables(spark, tables_dir).landing_lines.where(F.col("file_name").startswith(prefix))
-    text = landing.decoded_lines(lines, detect=True)
-    header = text.where(F.col("line_no") == 1).select("text").limit(1).collect()
-    names = header[0][0].split(sep) if header else []
+    lines = Tables(spark, tables_dir).landing_lines
     wh = warehouse or Warehouse(spark)
-    path = f"{wh.root}/_scan/{prefix.rstrip('_')}"
-    (text.where(F.col("line_no") > 1).select("file_name", "text")
-     .write.mode("overwrite").partitionBy("file_name").text(path))
-    scanned = (spark.read.option("sep", sep).option("inferSchema", True)
-               .option("header", False).csv(path))
-    data_cols = [c for c in scanned.columns if c != "file_name"]
-    renamed = [F.col(c).alias(names[i].lower()) if i < len(names) else F.col(c)
-               for i, c in enumerate(data_cols)]
-    return scanned.select("file_name", *renamed)
+    scans = [s for s in (_scan_kind(lines, spec, wh) for spec in FILE_SPECS) if s is not None]
+    types = {}
+    for scan in scans:
+        for name, kind in scan.dtypes:
+            types.setdefault(name, set()).add(kind)
+    mixed = [name for name, kinds in types.items() if len(kinds) > 1]
+    out = None
+    for scan in scans:
+        scan = scan.withColumns({c: F.col(c).cast("string") for c in mixed if c in scan.columns})
+        out = scan if out is None else out.unionByName(scan, allowMissingColumns=True)
+    return out if out is not None else _empty(spark, T.StructType([T.StructField("file_name", T.StringType())]))
+
+
+def _scan_kind(lines: DataFrame, spec: FileSpec, wh: Warehouse) -> DataFrame | None:
+    """The files of one kind, or None if none was delivered."""
+    text = landing.decoded_lines(lines.where(F.col("file_name").startswith(spec.prefix)), detect=True)
+    header = text.where(F.col("line_no") == 1).agg(F.min("text")).first()[0]
+    data = text.where(F.col("line_no") > 1).select("file_name", "text")
+    if header is None or data.isEmpty():
+        return None
+    path = f"{wh.root}/_scan/{spec.prefix.rstrip('_')}-{uuid.uuid4().hex[:12]}"
+    data.write.partitionBy("file_name").text(path)
+    scanned = wh.spark.read.option("sep", spec.sep).option("inferSchema", True).csv(path)
+    names = header.lower().split(spec.sep)
+    return scanned.select("file_name", *(F.col(c).alias(names[i] if i < len(names) else c)
+                                         for i, c in enumerate(c for c in scanned.columns if c != "file_name")))

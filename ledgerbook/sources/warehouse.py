@@ -57,6 +57,9 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(table))
+
     def ensure(self, table: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> str:
         """Create the table if absent (external, at its path); pick up existing partitions."""
         full = self.name(table)
@@ -114,11 +117,16 @@ class Warehouse:
         return counts, staged
 
     def overwrite(self, table: str, df: DataFrame, schema: T.StructType) -> int:
-        """Replace the whole content of a table, staging the rows first."""
+        """Replace the whole content of a table; a failure leaves the old content.
+
+        The rows are written to a new folder, to which the table is then switched in one step.
+        """
         full = self.ensure(table, schema)
-        staged = self.stage(df, table)
-        n = staged.count()
-        self._insert(full, staged, overwrite=True)
+        path = f"{self.path(table)}-{uuid.uuid4().hex[:12]}"
+        df.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields)).write.parquet(path)
+        n = self.spark.read.schema(schema).parquet(path).count()
+        self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(full)
         return n
 
     def append(self, table: str, df: DataFrame, schema: T.StructType,
@@ -127,6 +135,11 @@ class Warehouse:
         self._insert(full, df, overwrite=False)
 
     # logs -------------------------------------------------------------------
+    def next_id(self, table: str, schema: T.StructType) -> int:
+        """The smallest id, in the first column of a log, above all that it has."""
+        self.ensure(table, schema)
+        return self._next_id(table, schema.fieldNames()[0])
+
     def _next_id(self, table: str, id_col: str) -> int:
         top = self.read(table).agg(F.max(id_col)).first()[0]
         return (top or 0) + 1
