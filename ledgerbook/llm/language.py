@@ -97,7 +97,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """
     rows = labelled.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     found = sample(rows, per_language, most_languages).mapInArrow(
-        _sparse, "id string, lang string, at array<int>, share array<float>").toPandas().sort_values(["lang", "id"])
+        _sparse, "id string, lang string, at array<int>, share array<float>").toArrow().to_pandas().sort_values(["lang", "id"])
     if found.empty:
         raise ValueError("no labelled row has a language and a letter")
     languages = sorted(found["lang"].unique())

@@ -60,7 +60,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
         trees: int = 30, depth: int = 3, penalty: float = 0.001) -> Rules:
     """Fit the rules on about ``most_rows`` rows that have STATISTICS and a label of 0 or 1."""
     rows = bounded_sample(labelled.where(F.col(label_col).isin(0, 1)), id_col, most_rows) \
-        .select(label_col, *STATISTICS).toPandas()
+        .select(label_col, *STATISTICS).toArrow().to_pandas()
     y = rows.pop(label_col).to_numpy(dtype=float)
     if len(set(y)) < 2:
         raise ValueError("labelled rows of both kinds are needed")
