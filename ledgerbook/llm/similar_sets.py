@@ -67,29 +67,45 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _features(words: int, percent: int):
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[int | None], list[bool]]]:
+    """Rows with their shingle sets, the sets' ids, and whether this task meets a set for the first time."""
+    seen: set[int | None] = {None}
+    for batch in batches:
+        for part in slices(batch, "text"):
+            w = split_words(part.column("text"), lower=True)
+            sets = [shingle_set(w.hashes[a:b], words) for a, b in zip(w.first[:-1], w.first[1:])]
+            ids = [_set_id(s) if len(s) else None for s in sets]
+            new = []
+            for key in ids:
+                new.append(key not in seen)
+                seen.add(key)
+            yield part, sets, ids, new
+
+
+def _features(words: int):
+    """Size, id and sketches of each text's set; the sketches only where a task first meets the set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets, ids, new in _sets(batches, words):
+            sketch = np.array([parity_sketch(s, 64 * len(_SKETCH)) if n else np.zeros(len(_SKETCH), np.int64)
+                               for s, n in zip(sets, new)]).reshape(-1, len(_SKETCH))
+            fine = [parity_sketch(s, _FINE_BITS) if n else None for s, n in zip(sets, new)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(list(map(len, sets)), pa.int64()), pa.array(ids, pa.int64()),
+                 *map(pa.array, sketch.T), pa.array(fine, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "set_id", *_SKETCH, "fine"])
+
+    return run
+
+
+def _signatures(words: int, percent: int):
+    """The signatures of each set, once for each task that meets it."""
     limits = band_limits(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # sets of this task, so that copies emit no more signatures
-        for batch in batches:
-            for part in slices(batch, "text"):
-                w = split_words(part.column("text"), lower=True)
-                size, key, sketch, fine, found = [], [], [], [], []
-                for a, b in zip(w.first[:-1], w.first[1:]):
-                    shingles = shingle_set(w.hashes[a:b], words)
-                    size.append(len(shingles))
-                    key.append(_set_id(shingles) if len(shingles) else None)
-                    new = key[-1] is not None and key[-1] not in seen
-                    seen.add(key[-1])
-                    sketch.append(parity_sketch(shingles, 64 * len(_SKETCH)) if new else np.zeros(len(_SKETCH), np.int64))
-                    fine.append(parity_sketch(shingles, _FINE_BITS) if new else None)
-                    found.append(signatures(shingles, percent, limits).view(np.int64) if new else None)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(size, pa.int64()), pa.array(key, pa.int64()),
-                     *map(pa.array, np.array(sketch).T), pa.array(fine, pa.list_(pa.int64())),
-                     pa.array(found, pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "set_id", *_SKETCH, "fine", "signatures"])
+        for _, sets, ids, new in _sets(batches, words):
+            found = [(i, signatures(s, percent, limits).view(np.int64)) for s, i, n in zip(sets, ids, new) if n]
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
+                                              pa.array([f[1] for f in found], pa.list_(pa.int64()))], ["set_id", "signatures"])
 
     return run
 
@@ -125,12 +141,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = texts.schema["id"].dataType.simpleString()
     sketch = ", ".join(f"{s} bigint" for s in _SKETCH)
     features = stage(texts.mapInArrow(
-        _features(words, percent),
-        f"id {id_type}, n_shingles bigint, set_id bigint, {sketch}, fine array<bigint>, signatures array<bigint>"), "features")
+        _features(words), f"id {id_type}, n_shingles bigint, set_id bigint, {sketch}, fine array<bigint>"), "features")
     known = features.where("id IS NOT NULL AND set_id IS NOT NULL")
     same = Window.partitionBy("signature")
     members = stage(
-        known.select("set_id", F.explode("signatures").alias("signature"))
+        texts.where("id IS NOT NULL").mapInArrow(_signatures(words, percent), "set_id bigint, signatures array<bigint>")
+        .select("set_id", F.explode("signatures").alias("signature"))
         .withColumns({"first": F.min("set_id").over(same), "last": F.max("set_id").over(same)})
         .where("first <> last").select("signature", "set_id", "first").distinct(), "members")
     profiles = stage(
@@ -157,12 +173,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = compare(
         stars.join(profiles.alias("p"), F.expr("a = p.set_id"))
         .join(profiles.alias("q"), F.expr("b = q.set_id") & possible).groupBy("a").agg(F.min("b").alias("b")))
-    joined = stage(profiles.drop("id", "fine").join(components(links).toDF("set_id", "component"), "set_id", "left")
-                   .withColumn("component", F.coalesce("component", "set_id")), "joined")
-    apart = members.select("signature", "set_id").join(joined, "set_id")
-    open_ = apart.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
+    joined = profiles.select("set_id").join(components(links).toDF("set_id", "component"), "set_id", "left") \
+        .withColumn("component", F.coalesce("component", "set_id"))
+    grouped = members.select("signature", "set_id").join(stage(joined, "joined"), "set_id")
+    open_ = grouped.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x <> y").select("signature")
-    apart = stage(apart.join(open_, "signature", "left_semi"), "apart")
+    apart = stage(grouped.join(open_, "signature", "left_semi"), "apart").join(profiles.drop("id", "fine"), "set_id")
     more = compare(
         apart.alias("p").join(apart.alias("q"), F.expr(
             "p.signature = q.signature AND p.set_id < q.set_id AND p.component <> q.component") & possible)
