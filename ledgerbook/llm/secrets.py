@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerbook.llm.sampling import bounded_sample
+from ledgerbook.llm.staging import stage
 from ledgerbook.llm.trees import Node, forest, predict
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.@:-]{12,}={0,2}")
@@ -85,6 +86,7 @@ def train(labelled: DataFrame, most_each: int = 4000, trees: int = 40, depth: in
     Without findings of both labels the model takes no candidate for a secret by its looks;
     those in a credential's format are still found.
     """
+    labelled = stage(labelled, "findings")
     sides = [bounded_sample(labelled.where(F.col("is_secret") == label), "found", most_each) for label in (0, 1)]
     rows = sorted(map(tuple, sides[0].union(sides[1]).select("found", "before", "after", "is_secret").collect()))
     near = Counter(w for r in rows for side in r[1:3] for w in _WORD.findall(side.lower()))
