@@ -7,6 +7,10 @@ passage has the same suffixes wherever it stands, and one at least begins within
 in ``least - _SPREAD + 1`` words. Suffixes whose beginning no other document has are dropped.
 The rest are sorted with the words around them, compared with their neighbours, and extended
 to the left and right as far as another document goes along.
+
+A beginning that very many suffixes have would make one large group of neighbours. Its suffixes
+are told apart by their context first, and grouped minima over the extended passages find
+what they share, so that no task has to hold such a group.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ _SPREAD, _SEED_WORDS = 16, 8
 _SIDE = _SPREAD - 1  # words of context to each side of a suffix's beginning
 #: Sorted suffixes that are compared at a time.
 _ROWS = 200_000
+#: Beginnings of more suffixes than this aren't compared within one task.
+_FREQUENT = 5_000
 
 
 def minimisers(hashes: np.ndarray, right: int) -> np.ndarray:
@@ -88,11 +94,10 @@ def _with_context(right: int):
     return run
 
 
-def _extend(start: np.ndarray, context: np.ndarray, key: np.ndarray) -> list[np.ndarray]:
-    """Suffixes that another document shares when extended: row, words to the left, and if a smaller key has it.
+def _extended(start: np.ndarray, context: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Words to the left, rows and passages for every way to make suffixes ``least`` words long.
 
-    Suffixes with the same beginning are neighbours under every division of the words that are
-    missing to ``least`` between the left and the right side.
+    The words that are missing to ``least`` are divided between the left and the right side.
     """
     def running(words: np.ndarray) -> np.ndarray:
         out = np.zeros((len(words), _SIDE + 1), np.uint64)
@@ -101,19 +106,23 @@ def _extend(start: np.ndarray, context: np.ndarray, key: np.ndarray) -> list[np.
         return out
 
     left, right = running(context[:, :_SIDE]), running(context[:, _SIDE:])
-    found = []
     for n in range(_SIDE + 1):
-        there = np.ones(len(key), bool)
+        there = np.ones(len(start), bool)
         if n:
             there &= context[:, n - 1] > 0
         if n < _SIDE:
             there &= context[:, 2 * _SIDE - 1 - n] > 0
         rows = np.flatnonzero(there)
-        passage = mix(start[rows] + mix(left[rows, n])) + right[rows, _SIDE - n]
+        if len(rows):
+            yield n, rows, mix(start[rows] + mix(left[rows, n])) + right[rows, _SIDE - n]
+
+
+def _extend(start: np.ndarray, context: np.ndarray, key: np.ndarray) -> list[np.ndarray]:
+    """Suffixes that another document shares when extended: row, words to the left, and if a smaller key has it."""
+    found = []
+    for n, rows, passage in _extended(start, context):
         order = np.argsort(passage, kind="stable")
         rows, passage = rows[order], passage[order]
-        if not len(rows):
-            continue
         begins = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
         size = np.diff(np.append(begins, len(rows)))
         low = np.repeat(np.minimum.reduceat(key[rows], begins), size)
@@ -123,6 +132,35 @@ def _extend(start: np.ndarray, context: np.ndarray, key: np.ndarray) -> list[np.
     return found
 
 
+def _contexts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, 2 * _SIDE).astype(np.uint64)
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row once for each passage that its suffix can be extended to."""
+    for batch in batches:
+        for n, rows, passage in _extended(batch.column("beginning").to_numpy().view(np.uint64), _contexts(batch.column("context"))):
+            part = batch.take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(rows), n, np.int32)), pa.array(passage.view(np.int64))],
+                                             [*part.schema.names, "left", "passage"])
+
+
+def _frequent_spans(suffixes: DataFrame, least: int) -> DataFrame:
+    """What ``_neighbours`` finds, by grouped minima: for beginnings that very many suffixes have."""
+    contexts = suffixes.groupBy("beginning", "context").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    extended = contexts.mapInArrow(_passages, "beginning bigint, context binary, low bigint, high bigint, left int, passage bigint")
+    several = extended.groupBy("passage").agg(F.min("low").alias("least"), F.max("high").alias("most")) \
+        .where("least <> most").select("passage", "least")
+    ways = extended.join(several, "passage").groupBy("beginning", "context").agg(F.collect_list(F.struct("left", "least")).alias("ways"))
+    # The windows of one suffix begin fewer than ``least`` words apart: together they are one span.
+    return suffixes.join(ways, ["beginning", "context"]) \
+        .select("key", "places", F.explode(F.array(F.struct(F.lit(False).alias("later"), "ways"), F.struct(
+            F.lit(True).alias("later"), F.expr("filter(ways, w -> w.least < key)").alias("ways")))).alias("found")) \
+        .where("size(found.ways) > 0").select("key", F.explode("places").alias("place"), "found.*") \
+        .select("key", F.expr("place - array_max(ways.left)").alias("begin"),
+                F.expr(f"place - array_min(ways.left) + {least}").alias("end"), "later")
+
+
 def _joined(rows: np.ndarray) -> np.ndarray:
     """Make one span of windows of a text that overlap; they are sorted and of one length."""
     new = np.ones(rows.shape[1], bool)
@@ -139,8 +177,7 @@ def _neighbours(least: int):
             start, key = (table[c].to_numpy() for c in ("beginning", "key"))
             places = table["places"].combine_chunks()
             size, place = np.asarray(places.value_lengths()), np.asarray(places.flatten())
-            context = np.frombuffer(b"".join(table["context"].to_pylist()), np.uint32).reshape(-1, 2 * _SIDE).astype(np.uint64)
-            found = _extend(start.view(np.uint64), context, key)
+            found = _extend(start.view(np.uint64), _contexts(table["context"]), key)
             row, left, later = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
             n = size[row]
             which = np.repeat(size.cumsum()[row] - n.cumsum(), n) + np.arange(n.sum())
@@ -155,10 +192,9 @@ def _neighbours(least: int):
                 continue
             table = pa.Table.from_batches(held)
             start = table["beginning"].to_numpy()
-            # The last group goes on in the next batch. A group of more than _ROWS rows is compared in
-            # parts, each of them neighbours by their context.
-            cut = int(np.searchsorted(start, start[-1])) or len(start)
-            yield compare(table.slice(0, cut))
+            cut = int(np.searchsorted(start, start[-1]))  # the last group goes on in the next batch
+            if cut:
+                yield compare(table.slice(0, cut))
             held = table.slice(cut).to_batches()
         if held:
             yield compare(pa.Table.from_batches(held))
@@ -166,13 +202,15 @@ def _neighbours(least: int):
     return run
 
 
-def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
+def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50,
+                    frequent: int = _FREQUENT) -> DataFrame:
     """Documents that share a passage of ``least`` words or more with another document.
 
     A row has the id, n_words shared, ``spans`` (begin and end in words, end not included) and
     ``later``, the spans that remain to be removed if one document keeps each passage. Rows with
     the same id and text are one document; a passage that only one document repeats isn't shared.
-    Null, empty and short texts share nothing.
+    Null, empty and short texts share nothing. ``frequent`` is the number of suffixes with the same
+    beginning above which they are dealt out to several tasks; it doesn't change the result.
     """
     right = least - _SPREAD + 1
     if right < _SEED_WORDS:
@@ -180,14 +218,20 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     suffixes = texts.select("key", "text").mapInArrow(_suffixes(right), "key bigint, beginnings array<bigint>") \
         .select("key", F.explode("beginnings").alias("beginning"))
-    common = stage(suffixes.groupBy("beginning").agg(F.min("key").alias("a"), F.max("key").alias("b"))
-                   .where("a <> b").select("beginning"), "beginnings")
-    shared = stage(suffixes.join(common, "beginning", "left_semi").groupBy("key")
-                   .agg(F.collect_set("beginning").alias("shared")), "suffixes")
-    found = texts.dropDuplicates(["key"]).join(shared, "key").select("key", "text", "shared").mapInArrow(
-        _with_context(right), "beginning bigint, context binary, key bigint, places array<bigint>")
-    spans = found.repartition("beginning").sortWithinPartitions("beginning", "context").mapInArrow(
-        _neighbours(least), "key bigint, begin bigint, end bigint, later boolean")
+    common = stage(suffixes.groupBy("beginning").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n"))
+                   .where("a <> b").select("beginning", (F.col("n") > frequent).alias("frequent")), "beginnings")
+    shared = stage(suffixes.join(common, "beginning").groupBy("key").agg(
+        F.collect_set(F.when(~F.col("frequent"), F.col("beginning"))).alias("rare"),
+        F.collect_set(F.when(F.col("frequent"), F.col("beginning"))).alias("frequent")), "suffixes")
+    once = texts.dropDuplicates(["key"])
+
+    def found(which: str) -> DataFrame:
+        return once.join(shared.where(F.size(which) > 0), "key").select("key", "text", F.col(which).alias("shared")).mapInArrow(
+            _with_context(right), "beginning bigint, context binary, key bigint, places array<bigint>")
+
+    spans = found("rare").repartition("beginning").sortWithinPartitions("beginning", "context").mapInArrow(
+        _neighbours(least), "key bigint, begin bigint, end bigint, later boolean") \
+        .union(_frequent_spans(stage(found("frequent"), "frequent"), least))
     lists = spans.groupBy("key").agg(*(F.sort_array(F.collect_set(F.when(c, F.struct("begin", "end")))).alias(n)
                                        for n, c in (("spans", F.lit(True)), ("later", F.col("later")))))
     merged = stage(lists.withColumns({n: _merge(n) for n in ("spans", "later")}), "spans")

@@ -46,9 +46,16 @@ def test_passages_at_the_limit_and_odd_rows(spark):
     rows.append((13, " ".join(2 * word(60))))
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_words int")
     assert spans_of(shared_passages(docs)) == brute_force(rows)
+    assert spans_of(shared_passages(docs, frequent=1)) == brute_force(rows)
     assert shared_passages(docs.limit(0)).count() == 0
 
 
+def test_frequent_beginnings_give_the_same_spans(spark, sf_dirty):
+    docs = spark.read.parquet(f"{sf_dirty}/documents.parquet").select("doc_id", "text")
+    usual, dealt = (sorted(map(tuple, shared_passages(docs, frequent=n).collect()), key=str) for n in (10**9, 3))
+    assert usual and usual == dealt
+
+
 def test_one_document_keeps_each_passage(spark):
     text = " ".join(f"v{i}" for i in range(80))
     found = shared_passages(spark.createDataFrame([(i, text + f" {i}") for i in range(9)], "doc_id long, text string")).collect()
