@@ -153,12 +153,12 @@ def _frequent_spans(suffixes: DataFrame, least: int) -> DataFrame:
         .where("least <> most").select("passage", "least")
     ways = extended.join(several, "passage").groupBy("beginning", "context").agg(F.collect_list(F.struct("left", "least")).alias("ways"))
     # The windows of one suffix begin fewer than ``least`` words apart: together they are one span.
-    return suffixes.join(ways, ["beginning", "context"]) \
-        .select("key", "places", F.explode(F.array(F.struct(F.lit(False).alias("later"), "ways"), F.struct(
-            F.lit(True).alias("later"), F.expr("filter(ways, w -> w.least < key)").alias("ways")))).alias("found")) \
-        .where("size(found.ways) > 0").select("key", F.explode("places").alias("place"), "found.*") \
-        .select("key", F.expr("place - array_max(ways.left)").alias("begin"),
-                F.expr(f"place - array_min(ways.left) + {least}").alias("end"), "later")
+    def span(ways: str) -> str:
+        return (f"IF(size({ways}) = 0, array(), transform(places, p -> struct(p - array_max({ways}.left) AS begin, "
+                f"p - array_min({ways}.left) + {least} AS end)))")
+
+    return suffixes.join(ways, ["beginning", "context"]).withColumn("later", F.expr("filter(ways, w -> w.least < key)")) \
+        .select("key", F.expr(span("ways")).alias("spans"), F.expr(span("later")).alias("later"))
 
 
 def _joined(rows: np.ndarray) -> np.ndarray:
@@ -231,9 +231,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     spans = found("rare").repartition("beginning").sortWithinPartitions("beginning", "context").mapInArrow(
         _neighbours(least), "key bigint, begin bigint, end bigint, later boolean") \
+        .select("key", F.expr("array(struct(begin, end))").alias("spans"), F.expr("IF(later, array(struct(begin, end)), array())").alias("later")) \
         .union(_frequent_spans(stage(found("frequent"), "frequent"), least))
-    lists = spans.groupBy("key").agg(*(F.sort_array(F.collect_set(F.when(c, F.struct("begin", "end")))).alias(n)
-                                       for n, c in (("spans", F.lit(True)), ("later", F.col("later")))))
+    lists = spans.groupBy("key").agg(*(F.sort_array(F.flatten(F.collect_list(n))).alias(n) for n in ("spans", "later")))
     merged = stage(lists.withColumns({n: _merge(n) for n in ("spans", "later")}), "spans")
     return texts.select("key", "id").distinct().join(merged, "key").select(
         F.col("id").alias(id_col), F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.begin)").alias("n_words"),
