@@ -41,17 +41,28 @@ def band_limits(percent: int, largest: int = 1 << 40) -> np.ndarray:
 
 
 def signatures(shingles: np.ndarray, percent: int, limits: np.ndarray) -> np.ndarray:
-    """The signatures of a set for its own band and the next larger one."""
+    """The signatures of a set for its own band and the next larger one.
+
+    Empty parts are equal in very many sets. There are more parts than needed, so a similar pair
+    shares a part that isn't empty unless both sets have ``spare`` empty ones. Only such sets
+    give signatures to their empty parts.
+    """
     found = []
     own = int(np.searchsorted(limits, len(shingles)))
     for band in (own, own + 1):
         most = (100 - percent) * 2 * int(limits[band]) // (100 + percent)
-        if most == 0:  # only equal sets are similar enough
+        differing = (100 - percent) * int(limits[own] + limits[band]) // (100 + percent)
+        if differing == 0:  # only equal sets are similar enough
             continue
-        parts = 2 * (most // 2 + 1)
+        parts = 2 * ((most + most // 16) // 2 + 2)
+        spare = parts - differing
+        part = (shingles % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, (shingles % np.uint64(parts)).astype(np.int64), mix(shingles))
+        np.add.at(sums, part, mix(shingles))
         sums += np.arange(parts, dtype=np.uint64) << np.uint64(32)
+        filled = np.bincount(part, minlength=parts) > 0
+        if parts - np.count_nonzero(filled) < spare:
+            sums = sums[filled]
         found.append(mix(mix(sums) + np.uint64(band)))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
