@@ -1,11 +1,9 @@
 """Find benchmark items within documents, in Spark expressions only.
 
-Documents are cut into windows as long as an item where they share a run of five words with
-it. Each window and each item gets a 64-bit SimHash of its words. The index deals the bits into
-``RADIUS + 1`` blocks: fingerprints that differ in ``RADIUS`` bits or fewer are equal in one
-block at least, so looking up the blocks finds all of them. At a shingle similarity of 0.8,
-fewer than one pair in a thousand lies farther apart. The pairs found are compared by all their
-five-word shingles, each weighted by how often it occurs.
+A document and an item are compared if the document has enough of the item's runs of five words
+to reach the similarity at all. Then windows as long as the item are laid over the document
+wherever the two share such a run, and compared with the item by all their five-word runs, each
+weighted by how often it occurs. No similar window is lost to an estimate.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from pyspark.sql import functions as F
 from ledgerbook.llm.staging import stage
 
 SHINGLE_WORDS = 5
-RADIUS = 15
-_BLOCK_BITS = 64 // (RADIUS + 1)
 
 
 def _words(text: Column) -> Column:
@@ -31,31 +27,11 @@ def _shingles(words: str) -> Column:
                   f"transform(sequence(0, size({words}) - {SHINGLE_WORDS}), i -> xxhash64({run})))")
 
 
-def _simhash(hashes: str) -> Column:
-    """Bit b is set if it is set in at least half of the hashes."""
-    votes = f"aggregate({hashes}, 0, (n, h) -> n + CAST(shiftrightunsigned(h, b) & 1 AS INT))"
-    return F.expr(f"aggregate(transform(sequence(0, 63), b -> IF(2 * {votes} >= size({hashes}), shiftleft(1L, b), 0L)), "
-                  "0L, (x, y) -> x | y)")
-
-
 def _counted(shingles: str) -> Column:
     """A set in which the n-th occurrence of a shingle is an element of its own."""
     return F.expr(f"transform({shingles}, (h, i) -> xxhash64(h, size(filter(slice({shingles}, 1, i), g -> g = h))))")
 
 
-def _fingerprinted(rows: DataFrame) -> DataFrame:
-    """Rows with ``words``, with their fingerprint and weighted shingles in place of the words."""
-    return rows.withColumn("_hashes", F.transform("words", lambda w: F.xxhash64(w))) \
-        .withColumns({"print": _simhash("_hashes"), "_shingles": _shingles("words")}) \
-        .withColumn("shingles", _counted("_shingles")).drop("words", "_hashes", "_shingles")
-
-
-def _blocks(rows: DataFrame) -> DataFrame:
-    mask = (1 << _BLOCK_BITS) - 1
-    return rows.select("*", F.expr(f"posexplode(transform(sequence(0, {RADIUS}), "
-                                   f"b -> shiftrightunsigned(print, {_BLOCK_BITS} * b) & {mask}))").alias("block", "bits"))
-
-
 def row_key(id_col: str, text_col: str) -> Column:
     """Tells rows apart by id and text."""
     return F.xxhash64(id_col, text_col)
@@ -70,20 +46,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     and null or shorter texts match nothing.
     """
     tests = items.select(F.col(item_col).alias("item"), _words(F.col(item_text_col)).alias("words")) \
-        .where(f"size(words) >= {SHINGLE_WORDS}").withColumn("n", F.size("words"))
-    seeds = stage(tests.select("n", F.posexplode(_shingles("words")).alias("place", "shingle")).distinct(), "seeds")
+        .where(f"size(words) >= {SHINGLE_WORDS}").distinct() \
+        .select("item", F.xxhash64("item", "words").alias("test"), F.size("words").alias("n"), _shingles("words").alias("runs"))
+    tests = stage(tests.withColumn("item_shingles", _counted("runs")), "items")
+    seeds = tests.select("test", "n", F.posexplode("runs").alias("place", "shingle"))
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    starts = texts.select("key", _words(F.col("text")).alias("words")) \
+    # A similar window has at least this share of the item's runs, and so has its document.
+    places = texts.select("key", _words(F.col("text")).alias("words")) \
         .select("key", F.posexplode(_shingles("words")).alias("at", "shingle")).join(seeds, "shingle") \
-        .select("key", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n").distinct()
-    places = stage(starts.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("places")), "places")
-    windows = texts.join(places, "key").withColumn("all", _words(F.col("text"))).select(
-        "key", "id", "all", F.explode("places").alias("place")).select(
-        "key", "id", "place.*", F.expr("slice(all, place.start + 1, place.n)").alias("words"))
-    windows = stage(_fingerprinted(windows), "windows")
-    index = _blocks(_fingerprinted(tests)).select(
-        "item", "n", "block", "bits", F.col("print").alias("item_print"), F.col("shingles").alias("item_shingles"))
-    near = _blocks(windows).join(index, ["n", "block", "bits"]).where(f"bit_count(print ^ item_print) <= {RADIUS}") \
+        .groupBy("key", "test", "n").agg(F.collect_set("place").alias("shared"), F.collect_set(
+            F.greatest(F.col("at") - F.col("place"), F.lit(0))).alias("starts")) \
+        .where(f"size(shared) >= {similarity} * (n - {SHINGLE_WORDS - 1}) - 1e-6")
+    places = stage(places.groupBy("key").agg(F.collect_list(F.struct("test", "n", "starts")).alias("places")), "places")
+    windows = texts.join(places, "key").withColumn("all", _words(F.col("text"))) \
+        .select("key", "id", "all", F.explode("places").alias("place")) \
+        .select("key", "id", "all", "place.test", "place.n", F.explode("place.starts").alias("start")) \
+        .select("key", "id", "test", "start", F.expr("slice(all, start + 1, n)").alias("words")) \
+        .withColumn("runs", _shingles("words")).select("key", "id", "test", "start", _counted("runs").alias("shingles"))
+    near = stage(windows, "windows").join(tests.select("test", "item", "item_shingles"), "test") \
         .withColumn("similarity", F.expr("size(array_intersect(shingles, item_shingles)) / "
                                          "size(array_union(shingles, item_shingles))")) \
         .where(F.col("similarity") >= similarity)

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -46,3 +47,17 @@ def test_near_copies_and_odd_rows(spark):
     found = {(r.doc_id, r.item_id): (r.start, round(r.similarity, 2)) for r in find_leaks(docs, items).collect()}
     assert found == {(1, 10): (7, 1.0), (2, 10): (7, 0.84), (None, 10): (7, 1.0), (7, 10): (200_007, 1.0)}
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_items_with_changed_last_words(spark):
+    """Every copy that just reaches the similarity is found."""
+    made = random.Random(5)
+    docs, items = [], []
+    for i in range(3000):
+        n = made.choice((22, 31, 49))
+        words = [f"{made.getrandbits(40):x}" for _ in range(n)]
+        changed = (n - 4) // 9  # (m - c) / (m + c) = 0.8 for m runs of which c differ
+        items.append((i, " ".join(words)))
+        docs.append((i, " ".join(["before", *words[:n - changed], *(f"other{k}" for k in range(changed)), "after"])))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(3000)]
