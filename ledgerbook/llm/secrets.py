@@ -1,10 +1,13 @@
 """Find credentials in texts, with a random forest that removes false positives.
 
-Candidates are runs of twelve or more characters that keys are written in, with a digit.
+Candidates are the whole values assigned to a credential's name, whatever their length and
+characters, and elsewhere runs of twelve or more characters that keys are written in, with a digit.
 Formats that are certain label some of them: provider keys and values assigned to a credential's
 name are secrets; addresses, links, dates and plain numbers are not. The forest learns from
 these findings what tells them apart, by length, character transitions, the part that known
-words cover, the path it stands in and the words beside it, and judges every candidate.
+words cover, the path it stands in and the words beside it, and judges every candidate. Assigned
+values have a forest of their own. So that it can judge short ones too, it also learns the
+beginnings of assigned credentials, with and without digits, and ordinary words in their place.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +31,13 @@ from ledgerbook.llm.trees import Node, forest, predict
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.@:-]{12,}={0,2}")
 _NAME = re.compile(r"(?i)(?:pass(?:word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|credentials?|bearer)[\"']?\s*[=:]?\s*[\"']?$")
 _ASSIGNED = re.compile(r"(?i)(?:password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?$")
+_BEFORE_VALUE = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?)[\"']?\s*[=:]\s*"
+_VALUE = re.compile(_BEFORE_VALUE + r"""(?:"([^"\r\n]+)"|'([^'\r\n]+)'|["']?([^\s"']+))""")
+_IS_VALUE = re.compile(_BEFORE_VALUE + "[\"']?$")
 _PROVIDER = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|"
                        r"AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{20,}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+")
 _HARMLESS = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+\.?|(?:https?:)?//.*|www\..*|[\d.:/+-]+|\d{4}-\d\d-\d\dT[\d:.+Z-]+")
+_DIGIT = re.compile(r"\d")
 _CONTEXT = 40
 _WORD = re.compile(r"[^\W\d_]{2,}")
 FEATURES = ["length", "transition", "kind_changes", "known_words", "path", "named", "neighbours", "digits", "upper"]
@@ -37,32 +45,57 @@ FEATURES = ["length", "transition", "kind_changes", "known_words", "path", "name
 
 class SecretModel(NamedTuple):
     trees: list[Node]
+    value_trees: list[Node]  # for values assigned to a credential's name
     transitions: dict[str, float]  # log probability of a pair of letters in ordinary words
     words: frozenset[str]
 
 
 def candidates(text: str) -> Iterator[tuple[int, str, str, str]]:
     """Start, characters, text before and text after of each candidate in a whole text."""
-    for m in _CANDIDATE.finditer(text):
-        found = m.group()
-        if any(c.isdigit() for c in found):
-            yield m.start(), found, text[max(0, m.start() - _CONTEXT):m.start()], text[m.end():m.end() + _CONTEXT]
+    def place(start: int, end: int) -> tuple[int, str, str, str]:
+        return start, text[start:end], text[max(0, start - _CONTEXT):start], text[end:end + _CONTEXT]
+
+    at = 0
+    for value in chain(_VALUE.finditer(text), [None]):
+        start, end = value.span(value.lastindex) if value else (len(text), len(text))
+        for m in _CANDIDATE.finditer(text, at, start):
+            if _DIGIT.search(m.group()):
+                yield place(*m.span())
+        if value:
+            yield place(start, end)
+        at = end
 
 
 def known_label(found: str, before: str) -> int | None:
     """1 for formats that only credentials have, 0 for formats that none has, else None."""
-    if _PROVIDER.fullmatch(found) or len(found) >= 16 and _ASSIGNED.search(before) and re.search("[A-Za-z]", found):
+    run = _CANDIDATE.match(found)
+    key = run.group() if run and _ASSIGNED.search(before) else ""
+    if _PROVIDER.fullmatch(found) or len(key) >= 16 and _DIGIT.search(key) and re.search("[A-Za-z]", key):
         return 1
+    if _IS_VALUE.search(before):
+        return 1 if _PROVIDER.search(found) else None
     return 0 if _HARMLESS.fullmatch(found) else None
 
 
+def _short_values(rows: list[tuple]) -> list[tuple]:
+    """Beginnings of the assigned credentials among ``rows``, with and without digits, and as many ordinary words."""
+    words = sorted({w for r in rows for side in r[1:3] for w in _WORD.findall(side)})
+    made = []
+    for i, (found, before, after, label) in enumerate(rows):
+        if label and words and _ASSIGNED.search(before):
+            size = 6 + i % 10
+            made += [(part[:size], before, after, 1) for part in (found, _DIGIT.sub("", found)) if part]
+            made += [(words[(2 * i + k) * 7919 % len(words)], before, after, 0) for k in range(2)]
+    return made
+
+
 def _features(found: str, before: str, after: str, transitions: dict[str, float], words: frozenset[str]) -> list[float]:
     low = found.lower()
     pairs = [low[i:i + 2] for i in range(len(low) - 1)]
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "s" for c in found]
     near = _WORD.findall(before.lower())[-3:] + _WORD.findall(after.lower())[:3]
-    return [len(found), sum(transitions.get(p, -9.0) for p in pairs) / len(pairs),
-            sum(a != b for a, b in zip(kinds, kinds[1:])) / len(pairs),
+    return [len(found), sum(transitions.get(p, -9.0) for p in pairs) / max(len(pairs), 1),
+            sum(a != b for a, b in zip(kinds, kinds[1:])) / max(len(pairs), 1),
             sum(len(w) for w in _WORD.findall(low) if w in words) / len(found),
             sum(found.count(c) for c in "/.@:"), float(bool(_NAME.search(before))),
             sum(w in words for w in near) / max(len(near), 1), kinds.count("d") / len(found), kinds.count("u") / len(found)]
@@ -98,9 +131,12 @@ def train(labelled: DataFrame, most_each: int = 4000, trees: int = 40, depth: in
     words = frozenset(w for w, n in near.items() if n > 1)
     y = np.array([r[3] for r in rows])
     if len(set(y.tolist())) < 2:
-        return SecretModel([Node(0.0)], transitions, words)
-    x = np.array([_features(*r[:3], transitions, words) for r in rows])
-    return SecretModel(forest(x, y, trees, depth, features=3), transitions, words)
+        return SecretModel([Node(0.0)], [Node(0.0)], transitions, words)
+    forests = []
+    for learned in (rows, rows + _short_values(rows)):
+        x = np.array([_features(*r[:3], transitions, words) for r in learned])
+        forests.append(forest(x, np.array([r[3] for r in learned]), trees, depth, features=3))
+    return SecretModel(*forests, transitions, words)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
@@ -111,14 +147,18 @@ def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text", le
     """
     @F.arrow_udf("struct<n_candidates: int, secrets: array<struct<start: int, length: int, score: double>>>")
     def scan(texts: pa.Array) -> pa.Array:
-        rows, which, labels, places = [], [], [], []
+        rows, which, labels, places, assigned = [], [], [], [], []
         for i, text in enumerate(texts):
             for start, found, before, after in candidates(text.as_py() or ""):
                 rows.append(_features(found, before, after, model.transitions, model.words))
                 which.append(i)
                 labels.append(known_label(found, before))
                 places.append((start, len(found)))
-        scores = predict(model.trees, np.array(rows)) if rows else []
+                assigned.append(bool(_IS_VALUE.search(before)))
+        scores = np.zeros(len(rows))
+        for trees, chosen in ((model.trees, ~np.array(assigned, bool)), (model.value_trees, np.array(assigned, bool))):
+            if chosen.any():
+                scores[chosen] = predict(trees, np.array(rows)[chosen])
         out = [{"n_candidates": 0, "secrets": []} for _ in texts]
         for i, label, (start, length), score in zip(which, labels, places, scores):
             out[i]["n_candidates"] += 1

@@ -32,3 +32,20 @@ def test_no_findings(spark):
     model = secrets.train(secrets.findings(docs))
     assert secrets.find_secrets(docs, model).first().secrets == []
     assert secrets.find_secrets(docs.limit(0), model).count() == 0
+
+
+def test_short_and_odd_values_of_credentials(spark):
+    # All values are made up for the test.
+    made = random.Random(4)
+    key = lambda n: "".join(made.choices("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJK", k=n)) + "7a"
+    rows = [(f'the password = "{key(20)}" and mail bob.{i}@mail{i}.example.com was there',) for i in range(300)]
+    model = secrets.train(secrets.findings(spark.createDataFrame(rows, "text string")))
+    values = ["hunter2", "x9!kQ#4$z&Lp", "qXzvKwJpRtG", "p8", "Zk4# w9Qx!7b"]
+    texts = [f'the password = "{v}" and mail' for v in values] + [f"set password={values[1]} there"]
+    assert [[c[1] for c in secrets.candidates(t)] for t in texts] == [[v] for v in [*values, values[1]]]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, "the password = there and mail"])], "n long, text string")
+    found = {r.n: r.text for r in secrets.redact(secrets.find_secrets(docs, model)).collect()}
+    assert [found[i] for i in (0, 1, 2, 4)] == ['the password = "[SECRET]" and mail'] * 4
+    assert found[5] == "set password=[SECRET] there" and found[6] == "the password = there and mail"
+    # Certain formats within a longer value.
+    assert secrets.known_label("see AKIA" + "A1B2" * 4, 'secret = "') == secrets.known_label("0a" * 9 + "&user=x", "token=") == 1
