@@ -79,7 +79,7 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[int | None], list[bool]]]:
-    """Rows with their shingle sets, the sets' ids, and whether this task meets a set for the first time."""
+    """Rows with their shingle sets, the sets' ids, and whether this task first meets a set, in a row with an id."""
     seen: set[int | None] = {None}
     for batch in batches:
         for part in slices(batch, "text"):
@@ -87,9 +87,10 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Re
             sets = [shingle_set(w.hashes[a:b], words) for a, b in zip(w.first[:-1], w.first[1:])]
             ids = [_set_id(s) if len(s) else None for s in sets]
             new = []
-            for key in ids:
-                new.append(key not in seen)
-                seen.add(key)
+            for key, known in zip(ids, part.column("id").is_valid().to_pylist()):
+                new.append(known and key not in seen)
+                if known:
+                    seen.add(key)
             yield part, sets, ids, new
 
 

@@ -57,3 +57,10 @@ def test_rows_without_id_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (1, "a b c d e")], "doc_id long, text string")
     assert {tuple(r) for r in similar_documents(docs).collect()} == {(None, 2, None), (1, 2, 1)}
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_copy_without_id_comes_first(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (2, " ".join(words)), (1, " ".join([*words[:-1], "other"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {tuple(r) for r in similar_documents(docs).collect()} == {(None, 97, None), (2, 97, 1), (1, 97, 1)}
