@@ -66,11 +66,10 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def sample(labelled: DataFrame, per_language: int, most_languages: int, seed: int = 0) -> DataFrame:
-    """About ``per_language`` rows of each of the most frequent languages, chosen by a hash of the id."""
+def sample(labelled: DataFrame, per_language: int, seed: int = 0) -> DataFrame:
+    """About ``per_language`` rows of each language, chosen by a hash of the id."""
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages) \
-        .select("lang", (F.lit(float(per_language)) / F.col("count")).alias("share"))
+    share = rows.groupBy("lang").count().select("lang", (F.lit(float(per_language)) / F.col("count")).alias("share"))
     return rows.join(F.broadcast(share), "lang").where(
         F.abs(F.xxhash64("id", F.lit(seed)) % 1_000_000) < F.col("share") * 1_000_000).select("id", "lang", "text")
 
@@ -87,16 +86,15 @@ def _sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          per_language: int = 400, most_languages: int = 200, size: int = 16, epochs: int = 12,
-          lost: float = 0.002) -> LanguageModel:
-    """Fit the model on about ``per_language`` rows of each of ``most_languages`` languages.
+          per_language: int = 400, size: int = 16, epochs: int = 12, lost: float = 0.002) -> LanguageModel:
+    """Fit the model on about ``per_language`` rows of each language that has any.
 
     A row reaches the driver as the shares of its subwords, ``BUCKETS`` numbers at most however
     long its text is. ``lost`` is the share of right predictions that calibration may reject.
     Raises ValueError if no row has both a language and a letter.
     """
     rows = labelled.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    found = sample(rows, per_language, most_languages).mapInArrow(
+    found = sample(rows, per_language).mapInArrow(
         _sparse, "id string, lang string, at array<int>, share array<float>").toArrow().to_pandas().sort_values(["lang", "id"])
     if found.empty:
         raise ValueError("no labelled row has a language and a letter")

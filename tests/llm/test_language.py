@@ -23,3 +23,9 @@ def test_odd_texts(spark):
     assert language.predict(docs.limit(0), model).count() == 0
     with pytest.raises(ValueError):
         language.train(spark.createDataFrame([(1, "12", "aa"), (2, "text", None)], "doc_id long, text string, lang string"))
+
+
+def test_learns_every_labelled_language(spark):
+    rows = [(20 * i + k, chr(0x4E00 + i) * 4, f"l{i:03}") for i in range(230) for k in range(20)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), epochs=1)
+    assert model.languages == [f"l{i:03}" for i in range(230)]
