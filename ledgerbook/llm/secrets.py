@@ -114,13 +114,13 @@ def findings(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def train(labelled: DataFrame, most_each: int = 4000, trees: int = 40, depth: int = 8) -> SecretModel:
-    """Fit on about ``most_each`` findings of each label (columns as those of ``findings``).
+    """Fit on about ``most_each`` different findings of each label (columns as those of ``findings``).
 
     Without findings of both labels the model takes no candidate for a secret by its looks;
     those in a credential's format are still found.
     """
-    labelled = stage(labelled, "findings")
-    sides = [bounded_sample(labelled.where(F.col("is_secret") == label), "found", most_each) for label in (0, 1)]
+    labelled = stage(labelled.select("found", "before", "after", "is_secret").distinct(), "findings")
+    sides = [bounded_sample(labelled.where(F.col("is_secret") == label), ["found", "before", "after"], most_each) for label in (0, 1)]
     rows = sorted(map(tuple, sides[0].union(sides[1]).select("found", "before", "after", "is_secret").collect()))
     near = Counter(w for r in rows for side in r[1:3] for w in _WORD.findall(side.lower()))
     pairs = Counter(w[i:i + 2] for w, n in near.items() for i in range(len(w) - 1))

@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from ledgerbook.llm import secrets
 
 # Credentials below are made up for the tests.
@@ -49,3 +51,17 @@ def test_short_and_odd_values_of_credentials(spark):
     assert found[5] == "set password=[SECRET] there" and found[6] == "the password = there and mail"
     # Certain formats within a longer value.
     assert secrets.known_label("see AKIA" + "A1B2" * 4, 'secret = "') == secrets.known_label("0a" * 9 + "&user=x", "token=") == 1
+
+
+def test_copies_of_a_finding_do_not_decide_the_sample(spark):
+    # One made-up token in many places, and copies of one of them.
+    token = "0a1b2c3d4e5f6a7b8c9d"
+    rows = [(token, f'{i} token = "', "", 1) for i in range(3000)] + [(token, 'token = "', "", 1)] * 3000 \
+        + [(f"bob{i}@mail.example.com", "mail ", "", 0) for i in range(50)]
+    labelled = spark.createDataFrame(rows, "found string, before string, after string, is_secret int")
+    sizes = []
+    for value in (token, token[::-1], token.upper()):
+        part = labelled.withColumn("found", F.when(F.col("is_secret") == 1, value).otherwise(F.col("found")))
+        model = secrets.train(part, most_each=300, trees=2)
+        sizes.append(len(model.trees))
+    assert sizes == [2, 2, 2]
