@@ -31,9 +31,11 @@ from ledgerbook.llm.trees import Node, forest, predict
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.@:-]{12,}={0,2}")
 _NAME = re.compile(r"(?i)(?:pass(?:word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|credentials?|bearer)[\"']?\s*[=:]?\s*[\"']?$")
 _ASSIGNED = re.compile(r"(?i)(?:password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']?\s*[=:]\s*[\"']?$")
-_BEFORE_VALUE = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?)[\"']?\s*[=:]\s*"
-_VALUE = re.compile(_BEFORE_VALUE + r"""(?:"([^"\r\n]+)"|'([^'\r\n]+)'|["']?([^\s"']+))""")
-_IS_VALUE = re.compile(_BEFORE_VALUE + "[\"']?$")
+_CREDENTIAL = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?)[\"']?\s*"
+_BEFORE_SIGN = re.compile(_CREDENTIAL + "$")
+_SIGN = re.compile("[=:]")
+_AFTER_SIGN = re.compile(r"""\s*(?:"([^"\r\n]+)"|'([^'\r\n]+)'|["']?([^\s"']+))""")
+_IS_VALUE = re.compile(_CREDENTIAL + "[=:]\\s*[\"']?$")
 _PROVIDER = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|"
                        r"AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{20,}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+")
 _HARMLESS = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+\.?|(?:https?:)?//.*|www\..*|[\d.:/+-]+|\d{4}-\d\d-\d\dT[\d:.+Z-]+")
@@ -50,18 +52,27 @@ class SecretModel(NamedTuple):
     words: frozenset[str]
 
 
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each value assigned to a credential's name."""
+    at = 0
+    while sign := _SIGN.search(text, at):  # signs are rare, so names are looked for only before them
+        at = sign.end()
+        if _BEFORE_SIGN.search(text[max(0, at - 1 - _CONTEXT):at - 1]) and (value := _AFTER_SIGN.match(text, at)):
+            yield value.span(value.lastindex)
+            at = value.end()
+
+
 def candidates(text: str) -> Iterator[tuple[int, str, str, str]]:
     """Start, characters, text before and text after of each candidate in a whole text."""
     def place(start: int, end: int) -> tuple[int, str, str, str]:
         return start, text[start:end], text[max(0, start - _CONTEXT):start], text[end:end + _CONTEXT]
 
     at = 0
-    for value in chain(_VALUE.finditer(text), [None]):
-        start, end = value.span(value.lastindex) if value else (len(text), len(text))
+    for start, end in chain(_values(text), [(len(text), len(text))]):
         for m in _CANDIDATE.finditer(text, at, start):
             if _DIGIT.search(m.group()):
                 yield place(*m.span())
-        if value:
+        if start < end:
             yield place(start, end)
         at = end
 
