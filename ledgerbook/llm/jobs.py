@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerbook.llm import (bpe, decontamination, html, language, passages, quality, repetition, secrets,
-                            similar_sets)
+from ledgerbook.llm import (bpe, decontamination, fingerprints, html, language, passages, quality, repetition,
+                            secrets, similar_sets)
 from ledgerbook.llm.staging import stage
 
 
@@ -72,3 +72,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share."""
     return passages.shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in four bits at most."""
+    return fingerprints.near_duplicates(_table(spark, tables_dir, "documents"))
