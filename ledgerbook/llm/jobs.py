@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerbook.llm import (bpe, decontamination, fingerprints, html, language, passages, quality, repetition,
+from ledgerbook.llm import (bpe, decontamination, fingerprints, html, language, passages, quality, repetition, search,
                             secrets, similar_sets)
 from ledgerbook.llm.staging import stage
 
@@ -77,3 +77,8 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 64-bit fingerprints differ in four bits at most."""
     return fingerprints.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
