@@ -4,9 +4,10 @@ Each bit of a fingerprint gets a vector of radius + 1 bits. A mask keeps the bit
 odd product with the mask's own vector. Any ``radius`` bits have a mask that keeps none of them, so
 two fingerprints that differ in no more bits are equal under at least one mask: no near pair is lost.
 
-Fingerprints that are equal under a mask form a group. They aren't compared all with all: each is
-compared with two of its group. Where that leaves a group in several parts, its members get masks
-for the bits that are still free, which makes smaller groups, until all near pairs are connected.
+Fingerprints that are equal under a mask form a group. Groups of no more members than there are masks
+are compared pair by pair. In larger ones each member is compared with one other. Where that leaves a
+group in several parts, its members get masks for the bits that are still free, which makes smaller
+groups, until all near pairs are connected. So the work for a member never grows with its group.
 """
 
 from __future__ import annotations
@@ -82,24 +83,24 @@ def near_groups(values: DataFrame, radius: int = 4) -> DataFrame:
     def masks(kept: pa.Array) -> pa.Array:
         return pa.array([covering_masks(k, radius) for k in kept.to_pylist()], pa.list_(pa.int64()))
 
+    most = (2 << radius) - 1
     links = None
     rest = values.select("value", F.lit(0).cast("bigint").alias("mask"))
     while True:
         signed = rest.select("value", F.explode(masks("mask")).alias("mask")).withColumn("key", F.expr("value & mask")).distinct()
-        # Two members by hash, so that the many groups of one value have different ones.
-        order = F.struct(F.xxhash64("value", "mask"), "value")
-        pairs = stage(signed.groupBy("mask", "key").agg(F.min(order).alias("x"), F.max(order).alias("y"))
-                      .where("x <> y").select("mask", "key", F.col("x.value").alias("x"), F.col("y.value").alias("y")), "pairs")
-        members = stage(signed.join(pairs, ["mask", "key"]), "members")
-        near = members.select(F.col("value").alias("a"), F.explode(F.array("x", "y")).alias("b")) \
-            .where(f"a <> b AND bit_count(a ^ b) <= {radius}").distinct()
+        several = stage(signed.groupBy("mask", "key").agg(F.count("*").alias("n"), F.min("value").alias("first")).where("n > 1"), "several")
+        members = stage(signed.join(several, ["mask", "key"]), "members")
+        pairs = members.where(F.col("n") <= most).groupBy("mask", "key").agg(F.collect_list("value").alias("all")) \
+            .select(F.explode("all").alias("a"), "all") \
+            .select("a", F.explode(F.expr(f"filter(all, b -> b > a AND bit_count(a ^ b) <= {radius})")).alias("b"))
+        stars = members.where(F.col("n") > most).select(F.col("value").alias("a"), F.col("first").alias("b")) \
+            .where(f"a <> b AND bit_count(a ^ b) <= {radius}")
+        near = pairs.union(stars).distinct()
         links = stage(near if links is None else near.union(links), "links")
         groups = stage(components(links).toDF("value", "component"), "components")
-        placed = members.join(groups, "value", "left").select(
+        placed = members.where(F.col("n") > most).join(groups, "value", "left").select(
             "value", "mask", "key", F.coalesce("component", "value").alias("component"))
-        # Groups of two have been compared already.
-        apart = placed.groupBy("mask", "key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")) \
-            .where("x <> y AND n > 2").select("mask", "key")
+        apart = placed.groupBy("mask", "key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
         rest = stage(placed.join(apart, ["mask", "key"], "left_semi").select("value", "mask"), "apart")
         if rest.isEmpty():
             return groups

@@ -77,9 +77,9 @@ def test_dense_groups_of_near_values(spark):
     """Values around a few centres, so that groups under a mask are large and only partly connected."""
     chance = random.Random(2)
     values = set()
-    for _ in range(6):
+    for _ in range(2):
         centre = chance.getrandbits(63)
-        values |= {centre ^ sum(1 << i for i in chance.sample(range(24), chance.randrange(10))) for _ in range(150)}
+        values |= {centre ^ sum(1 << i for i in chance.sample(range(36), chance.randrange(12))) for _ in range(900)}
     expected = {(v, c) for v, c in components(values).items()}
     linked = {c for v, c in expected if v != c}
     rows = near_groups(spark.createDataFrame([(v,) for v in values], "value long")).collect()
