@@ -1,26 +1,23 @@
 """The mart layer: Parquet tables under one root folder, with their audit logs.
 
-Marts are external Parquet tables registered in the session catalog, partitioned
-by their date column.  Writes go through a staging folder first, so that
-
-* the row count of every written day is read from the staged files, not from a
-  second evaluation of the plan;
-* a failing computation never touches the mart (the staged copy is complete
-  before the mart is changed);
-* the staged rows, not the plan, feed the mart, which cuts the lineage.
-
-``replace_dates`` gives the delete-then-insert semantics of a day job: every
-requested day is replaced, and a requested day that now has no rows is emptied.
-The procedure log gets one row per (procedure, day) that wrote rows; it is kept
-append-only and read as the latest row per (procedure, day).
+Every change of a table is written once, to a new folder. A record of which folder holds which
+rows is then extended by one row, in one step, and the table in the session catalog follows it:
+
+* a failing computation never touches a table, and a stop leaves it as it was or as it is to be;
+* a warehouse that is opened again over the same root finds every table as the last change left it;
+* a mart's days are replaced together, and a day that now has no rows is emptied with them.
+
+The procedure log has one row per (procedure, date) that wrote rows, that of the latest run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +25,12 @@ from pyspark.sql import types as T
 from ledgerbook.schemas import PROC_LOG, LOAD_LOG
 from ledgerbook.session import scratch_dir
 
+#: A change of a table: the folder that holds its rows from then on, or those of some dates (with their counts).
+CHANGE = T.StructType([T.StructField("changed_at", T.LongType()), T.StructField("table_name", T.StringType()),
+                       T.StructField("folder", T.StringType()), T.StructField("columns", T.StringType()),
+                       T.StructField("date_col", T.StringType()),
+                       T.StructField("dates", T.MapType(T.DateType(), T.LongType()))])
+
 MSK = dt.timezone(dt.timedelta(hours=3))
 
 
@@ -41,7 +44,10 @@ def _ddl(schema: T.StructType) -> str:
 
 
 class Warehouse:
-    """Marts, staging and logs of one warehouse root folder."""
+    """Marts, staging and logs of one warehouse root folder.
+
+    It knows the tables that the folder held when it was opened, and those it writes itself.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
@@ -49,31 +55,56 @@ class Warehouse:
         self.database = database or f"lb_{uuid.uuid4().hex[:10]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} "
                   f"LOCATION '{self.root}/_catalog'")
+        if root:
+            self._open()
+
+    def _open(self) -> None:
+        """Register the tables that the root folder already holds."""
+        try:
+            changes = self.spark.read.schema(CHANGE).parquet(f"{self.root}/_changes").orderBy("changed_at").collect()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        latest = {c.table_name: c for c in changes}
+        for table, change in latest.items():
+            if not change.date_col:
+                self._create(table, change.columns, None, change.folder)
+                continue
+            self._create(table, change.columns, change.date_col, table)
+            days = {day: (c.folder, n) for c in changes if c.table_name == table for day, n in c.dates.items()}
+            self._point(table, change.date_col, {d: folder for d, (folder, n) in days.items() if n})
 
     # tables -----------------------------------------------------------------
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
-    def ensure(self, table: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> str:
-        """Create the table if absent (external, at its path); pick up existing partitions."""
-        full = self.name(table)
-        if not self.spark.catalog.tableExists(full):
-            part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({_ddl(schema)}) USING parquet"
-                           f"{part} LOCATION '{self.path(table)}'")
-            if partition_by:
-                try:
-                    self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-                except Exception as err:  # a new table has no folder yet
-                    if "does not exist" not in str(err):
-                        raise
-        return full
+    def _create(self, table: str, columns: str, date_col: str | None, folder: str) -> None:
+        part = f" PARTITIONED BY ({date_col})" if date_col else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet"
+                       f"{part} LOCATION '{self.root}/{folder}'")
+
+    def _record(self, table: str, folder: str, schema: T.StructType, date_col: str | None = None,
+                dates: dict[dt.date, int] | None = None) -> None:
+        change = self.spark.createDataFrame([(time.time_ns(), table, folder, _ddl(schema), date_col, dates)], CHANGE)
+        change.coalesce(1).write.mode("append").parquet(f"{self.root}/_changes")
+
+    def _point(self, table: str, date_col: str, folders: dict[dt.date, str]) -> None:
+        """Let the table's partitions of some dates lie in these folders."""
+        parts = [f"PARTITION ({date_col} = DATE'{d}') LOCATION '{self.root}/{folder}/{date_col}={d}'"
+                 for d, folder in sorted(folders.items())]
+        if parts:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {' '.join(parts)}")
+
+    def ensure(self, table: str, schema: T.StructType, date_col: str | None = None) -> str:
+        """Create the table, empty, if absent; with ``date_col`` it is kept by date."""
+        if not self.exists(table):
+            self._create(table, _ddl(schema), date_col, table)
+            self._record(table, table, schema, date_col, {} if date_col else None)
+        return self.name(table)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -84,15 +115,6 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _insert(self, full: str, df: DataFrame, overwrite: bool) -> None:
-        cols = [c.name for c in self.spark.table(full).schema.fields]
-        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.select(*cols).write.insertInto(full, overwrite=overwrite)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
     def replace_dates(self, table: str, df: DataFrame, schema: T.StructType, date_col: str,
                       dates: Iterable[dt.date] | None = None
                       ) -> tuple[dict[dt.date, int], DataFrame]:
@@ -100,39 +122,38 @@ class Warehouse:
 
         ``dates`` are the dates the job covers; those without rows in ``df`` are
         emptied.  When ``dates`` is None, only the dates present in ``df`` are replaced.
-        Returns the rows written per date and the staged rows, which are exactly
-        the mart's new content for those dates.
+        Returns the rows per covered date and the written rows. Spark divides the rows among
+        tasks by size: small dates share one, a large date takes several.
         """
-        full = self.ensure(table, schema, [date_col])
-        staged = self.stage(df.repartition(date_col), table)
-        counts = {r[0]: r[1] for r in staged.groupBy(date_col).count().collect()}
+        full = self.ensure(table, schema, date_col)
+        folder = f"{table}-{uuid.uuid4().hex[:12]}"
+        df.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields)).hint("rebalance", date_col) \
+            .write.partitionBy(date_col).parquet(f"{self.root}/{folder}")
+        written = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").select(*schema.fieldNames())
+        counts = dict.fromkeys(dates or (), 0) | {r[0]: r[1] for r in written.groupBy(date_col).count().collect()}
         if counts:
-            self._insert(full, staged, overwrite=True)
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                          for f in schema.fields if f.name != date_col)
-        for d in sorted(set(dates or ()) - set(counts)):
-            # a static partition overwrite with no rows empties the day
-            self.spark.sql(f"INSERT OVERWRITE TABLE {full} PARTITION ({date_col} = DATE'{d}') "
-                           f"SELECT {nulls} WHERE false")
-        return counts, staged
+            self._record(table, folder, schema, date_col, counts)
+            old = ", ".join(f"PARTITION ({date_col} = DATE'{d}')" for d in sorted(counts))
+            self.spark.sql(f"ALTER TABLE {full} DROP IF EXISTS {old}")
+            self._point(table, date_col, {d: folder for d, n in counts.items() if n})
+        return counts, written
 
     def overwrite(self, table: str, df: DataFrame, schema: T.StructType) -> int:
-        """Replace the whole content of a table; a failure leaves the old content.
-
-        The rows are written to a new folder, to which the table is then switched in one step.
-        """
-        full = self.ensure(table, schema)
-        path = f"{self.path(table)}-{uuid.uuid4().hex[:12]}"
+        """Replace the whole content of a table; a failure leaves the old content."""
+        folder = f"{table}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{folder}"
         df.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields)).write.parquet(path)
         n = self.spark.read.schema(schema).parquet(path).count()
-        self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(full)
+        self._record(table, folder, schema)
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.name(table))
+        else:
+            self._create(table, _ddl(schema), None, folder)
         return n
 
-    def append(self, table: str, df: DataFrame, schema: T.StructType,
-               partition_by: Sequence[str] = ()) -> None:
-        full = self.ensure(table, schema, partition_by)
-        self._insert(full, df, overwrite=False)
+    def append(self, table: str, df: DataFrame, schema: T.StructType) -> None:
+        df.select(*schema.fieldNames()).write.insertInto(self.ensure(table, schema))
 
     # logs -------------------------------------------------------------------
     def next_id(self, table: str, schema: T.StructType) -> int:
@@ -148,36 +169,36 @@ class Warehouse:
                       start: dt.datetime, end: dt.datetime) -> None:
         """One proc-log row per date that wrote rows; dates without rows log nothing.
 
-        The stored log is append-only, so it keeps the history of every run;
-        ``procedure_log`` reads it as one row per (procedure, date), the latest.
+        The rows take the place of those that earlier runs logged for the same dates. The log is
+        bounded: a row for each procedure and date.
         """
-        self.ensure("proc_log", PROC_LOG)
-        days = sorted(d for d, n in counts.items() if n > 0)
-        if not days:
-            return
-        first = self._next_id("proc_log", "log_id")
-        rows = [(first + i, proc_name, d, start, end, end - start, int(counts[d]))
-                for i, d in enumerate(days)]
-        self._insert(self.name("proc_log"), self.spark.createDataFrame(rows, PROC_LOG), False)
+        stored = self.read("proc_log").collect() if self.exists("proc_log") else []
+        ids = {r.on_date: r.log_id for r in stored if r.proc_name == proc_name}
+        top = max((r.log_id for r in stored), default=0)
+        rows = [tuple(r) for r in stored if r.proc_name != proc_name or r.on_date not in counts]
+        for d in sorted(d for d, n in counts.items() if n > 0):
+            if d not in ids:
+                top = ids[d] = top + 1
+            rows.append((ids[d], proc_name, d, start, end, end - start, int(counts[d])))
+        self.overwrite("proc_log", self.spark.createDataFrame(rows, PROC_LOG), PROC_LOG)
 
     def procedure_log(self) -> DataFrame:
-        """The procedure log as of the latest run: one row per (procedure, date).
-
-        A rerun of a job replaces what it covers, so its latest log row per date is
-        the one that describes the mart; earlier rows stay in the stored history.
-        """
+        """One row per (procedure, date) that wrote rows, as its latest run logged it."""
         self.ensure("proc_log", PROC_LOG)
-        latest = self.read("proc_log").groupBy("proc_name", "on_date").agg(
-            F.max("log_id").alias("log_id"))
-        return self.read("proc_log").join(latest, ["proc_name", "on_date", "log_id"]) \
-            .select(*PROC_LOG.fieldNames())
+        return self.read("proc_log")
 
-    def log_loads(self, rows: Sequence[tuple]) -> None:
-        """Append load-log rows: (start, end, status, error_message, file_name, count)."""
+    def log_loads(self, rows: Sequence[tuple], replace: bool = False) -> None:
+        """Append load-log rows: (start, end, status, error_message, file_name, count).
+
+        With ``replace`` they take the place of earlier rows of the same files.
+        """
         self.ensure("data_load_log", LOAD_LOG)
         if not rows:
             return
         first = self._next_id("data_load_log", "id")
-        data = [(first + i, *r) for i, r in enumerate(rows)]
-        self._insert(self.name("data_load_log"), self.spark.createDataFrame(data, LOAD_LOG),
-                     False)
+        new = self.spark.createDataFrame([(first + i, *r) for i, r in enumerate(rows)], LOAD_LOG)
+        others = self.read("data_load_log").where(~F.col("file_name").isin(*[r[4] for r in rows]))
+        if replace:
+            self.overwrite("data_load_log", others.unionByName(new), LOAD_LOG)
+        else:
+            self.append("data_load_log", new, LOAD_LOG)

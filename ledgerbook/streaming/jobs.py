@@ -141,9 +141,9 @@ class MartStream:
         self.start, self.end = start, end
         self.balances = balances
         self.sums_path = f"{wh.root}/turnover_side_sums"
-        wh.ensure("dm_account_turnover_f", TURNOVER, ["on_date"])
+        wh.ensure("dm_account_turnover_f", TURNOVER, "on_date")
         if balances:
-            wh.ensure(BALANCE_MART, BALANCE, ["on_date"])
+            wh.ensure(BALANCE_MART, BALANCE, "on_date")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         s, e = as_date(self.start), as_date(self.end)
