@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerbook.plans import (analytics, balance, checks, close, form101, loads, loans, models,
-                              movement, turnover)
+from ledgerbook.plans import (analytics, balance, checks, close, exports, form101, loads, loans, models,
+                              movement, turnover, year)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,12 +25,18 @@ JOBS: dict[str, Job] = {
     "form_101_all_months": form101.form_101_all_months,
     "form_101_corrected": form101.form_101_corrected,
     "form_101_identity_checks": form101.form_101_identity_checks,
+    "trial_balance_hierarchy": form101.trial_balance_hierarchy,
     "month_close": close.month_close,
+    "year_close": year.year_close,
+    "closed_balance_restatement": year.closed_balance_restatement,
+    "load_to_report": year.load_to_report,
+    "detail_layer_export": exports.detail_layer_export,
     "mart_audit_log": close.mart_audit_log,
     "replace_period": close.replace_period,
     "csv_export": close.csv_export,
     "csv_reimport": close.csv_reimport,
     "loan_holiday_info": loans.loan_holiday_info,
+    "loan_holiday_refresh": loans.loan_holiday_refresh,
     "holiday_by_product_type": loans.holiday_by_product_type,
     "deal_versions_as_of": loans.deal_versions_as_of,
     "holiday_early_finish_model": models.holiday_early_finish_model,

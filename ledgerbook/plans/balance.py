@@ -28,6 +28,7 @@ OPENING_DATE = dt.date(2017, 12, 31)
 PROC_OPENING = "ds.fill_account_balance_2017_12_31_f"
 PROC_BALANCE = "ds.fill_account_balance_f"
 BALANCE_MART = "dm_account_balance_f"
+LEFT_OUT_TABLE = "dm_account_balance_left_out"
 
 LEFT_OUT = T.StructType([
     T.StructField("account_rk", T.LongType()),
@@ -56,11 +57,11 @@ def previous_balances(tables: Tables, on_date: dt.date,
                       wh: Warehouse | None = None) -> tuple[DataFrame, bool]:
     """The balances that the day after ``on_date`` starts from, and whether the mart has them.
 
-    They are the rows that the balance mart of ``wh`` stores for the day. Without any, the
-    opening snapshot is taken for its own day and rolled forward to a later one; an
-    earlier day has the snapshot of that day.
+    The opening day, or an earlier one, always has the snapshot of that day. A later day has the
+    rows that the balance mart of ``wh`` stores for it, and without any the opening snapshot
+    rolled forward.
     """
-    if wh is not None and wh.exists(BALANCE_MART):
+    if on_date > OPENING_DATE and wh is not None and wh.exists(BALANCE_MART):
         stored = wh.read(BALANCE_MART).where(F.col("on_date") == as_date(on_date))
         if not stored.isEmpty():
             return stored.select(*BALANCE_COLUMNS), True
@@ -85,15 +86,15 @@ def opening_balance(spark: SparkSession, tables_dir: str, on_date=OPENING_DATE,
     """Seed the balance mart from the snapshot (2017-12-31 by default)."""
     d = to_date(on_date)
     wh = warehouse or Warehouse(spark)
-    return write_balances(wh, opening_rows(Tables(spark, tables_dir), d), [d], PROC_OPENING)
+    return write_balances(wh, opening_rows(Tables(spark, tables_dir, wh), d), [d], PROC_OPENING)
 
 
 def account_balance_day(spark: SparkSession, tables_dir: str, on_date=dt.date(2018, 1, 1),
                         warehouse: Warehouse | None = None) -> DataFrame:
     """Balances of one day from the previous day's (``previous_balances``) and the day's turnover."""
     d = to_date(on_date)
-    tables = Tables(spark, tables_dir)
     wh = warehouse or Warehouse(spark)
+    tables = Tables(spark, tables_dir, wh)
     previous, _ = previous_balances(tables, d - dt.timedelta(days=1), wh)
     turnover = account_turnover(tables, d, d)
     rows = balance_day(tables.account_versions("data_actual_end_date", "char_type"), turnover,
@@ -103,36 +104,53 @@ def account_balance_day(spark: SparkSession, tables_dir: str, on_date=dt.date(20
 
 def balance_period_rows(tables: Tables, start: dt.date, end: dt.date,
                         turnover: DataFrame | None = None,
-                        seed: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(seed rows, balances of [start, end], accounts left out) as DataFrames."""
+                        seed: DataFrame | None = None,
+                        left_out: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(seed rows, balances of [start, end], accounts left out) as DataFrames.
+
+    Accounts in ``left_out`` were left out in an earlier period and stay so.
+    """
     seed = previous_balances(tables, start - dt.timedelta(days=1))[0] if seed is None else seed
     turnover = account_turnover(tables, start, end) if turnover is None else turnover
     versions = tables.account_versions("data_actual_end_date", "char_type")
-    balances, left_out = balance_series(versions, turnover, seed, start, end)
-    return seed, balances, left_out
+    if left_out is not None:
+        versions = versions.join(left_out.select("account_rk"), "account_rk", "left_anti")
+    balances, more = balance_series(versions, turnover, seed, start, end)
+    return seed, balances, more
 
 
-def account_balance_period(spark: SparkSession, tables_dir: str, start=dt.date(2018, 1, 1),
-                           end=dt.date(2018, 1, 31), warehouse: Warehouse | None = None,
-                           turnover: DataFrame | None = None) -> DataFrame:
-    """Dense daily balances of a period with those of the day before, written to the balance mart.
+def roll_balances(tables: Tables, wh: Warehouse, start: dt.date, end: dt.date,
+                  turnover: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the balances of [start, end] to the mart; return (balances of the day before, new rows).
 
-    ``turnover`` passes turnover mart rows already written. Balances of the day before that
-    the mart stores are used and left as they are. Accounts left out for conflicting rows are
-    written to ``dm_account_balance_left_out``.
+    Balances of the day before that the mart stores are used and left as they are. Accounts left out
+    for conflicting rows are kept in ``dm_account_balance_left_out``; those of earlier periods stay out.
     """
-    s, e = to_date(start), to_date(end)
-    tables = Tables(spark, tables_dir)
-    wh = warehouse or Warehouse(spark)
-    seed_day = s - dt.timedelta(days=1)
+    seed_day = start - dt.timedelta(days=1)
     seed, stored = previous_balances(tables, seed_day, wh)
     if stored:
         seed = wh.stage(seed, "seed")  # the mart is about to change
     else:
         seed = write_balances(wh, seed, [seed_day], PROC_OPENING if seed_day <= OPENING_DATE else PROC_BALANCE)
-    _, balances, left_out = balance_period_rows(tables, s, e, turnover, seed)
-    day_rows = write_balances(wh, balances, _days(s, e), PROC_BALANCE)
-    wh.overwrite("dm_account_balance_left_out", left_out, LEFT_OUT)
+    wh.ensure(LEFT_OUT_TABLE, LEFT_OUT)
+    known = wh.read(LEFT_OUT_TABLE)
+    _, balances, left_out = balance_period_rows(tables, start, end, turnover, seed,
+                                                known.where(F.col("from_date") < as_date(start)))
+    day_rows = write_balances(wh, balances, _days(start, end), PROC_BALANCE)
+    others = known.where(~F.col("from_date").between(as_date(start), as_date(end)))
+    wh.overwrite(LEFT_OUT_TABLE, others.unionByName(left_out), LEFT_OUT)
+    return seed, day_rows
+
+
+def account_balance_period(spark: SparkSession, tables_dir: str, start=dt.date(2018, 1, 1),
+                           end=dt.date(2018, 1, 31), warehouse: Warehouse | None = None,
+                           turnover: DataFrame | None = None) -> DataFrame:
+    """Dense daily balances of a period with those of the day before, written to the balance mart.
+
+    ``turnover`` passes turnover mart rows already written; see ``roll_balances``.
+    """
+    wh = warehouse or Warehouse(spark)
+    seed, day_rows = roll_balances(Tables(spark, tables_dir, wh), wh, to_date(start), to_date(end), turnover)
     return seed.unionByName(day_rows)
 
 

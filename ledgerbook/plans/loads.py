@@ -8,8 +8,9 @@ its status and record count.
 
 Upsert is a grouped last-row-wins over the target's rows followed by the batch's
 rows in (file, line) order: one shuffle on the key, no row-level writes needed.
-Append targets are never copied: the table is the delivered base plus the
-appended batches, which live in the warehouse.
+Append targets are never copied: the table is the given one plus the appended
+batches, which live in the warehouse. Jobs that run on the same warehouse read both,
+and upserted tables as the last load left them (``sources.tables``).
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from ledgerbook.operators.dedup import last_row_per_key
 from ledgerbook.schemas import (ACCOUNT_LIMITS, DEAL, LEDGER_CHART_FULL, LEDGER_CHART_LIMITS,
                                 LOAD_LOG, LOADED_POSTING)
 from ledgerbook.sources import landing
-from ledgerbook.sources.landing import (ACCOUNT_FILE, BALANCE_FILE, DEAL_FILE, FILE_SPECS,
-                                        POSTING_FILE, FileSpec)
+from ledgerbook.sources.landing import BALANCE_FILE, DEAL_FILE, FILE_SPECS, POSTING_FILE, FileSpec
 from ledgerbook.sources.tables import (ACCOUNT_COLUMNS, ACCOUNT_KEY, BALANCE_KEY,
                                        BALANCE_SNAPSHOT_COLUMNS, CHART_COLUMNS, CHART_KEY,
-                                       LOAD_ORDER, RATE_COLUMNS, RATE_KEY, Tables)
+                                       LOAD_ORDER, RATE_COLUMNS, RATE_KEY, Tables, delivered)
 from ledgerbook.sources.warehouse import Warehouse, wall_clock
 
 
@@ -87,9 +87,9 @@ def _batch_upsert(spark: SparkSession, tables_dir: str, table: str, keys: list[s
             too_long = too_long | F.coalesce(F.length(c) > n, F.lit(False))
         bad_files = batch.where(too_long).select("src_file").distinct()
         batch = batch.join(bad_files, "src_file", "left_anti")
-    schema = T.StructType([batch.schema[c] for c in columns])
+    schema = T.StructType([batch.schema[c] for c in [*columns, *LOAD_ORDER]])
     target = _empty(spark, schema)
-    merged = upsert(target, batch, keys, columns)
+    merged = upsert(target, batch, keys, schema.fieldNames())
     wh = wh or Warehouse(spark)
     n = wh.overwrite(table, merged, schema)
     counts = upsert_counts_of(target, batch, keys)
@@ -234,32 +234,34 @@ class DetailLoad:
 
     def __init__(self, spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None):
         self.spark = spark
-        self.tables = Tables(spark, tables_dir)
         self.wh = warehouse or Warehouse(spark)
+        self.tables = Tables(spark, tables_dir, self.wh)
         self.lines = self.tables.landing_lines
+        self.began = wall_clock()
 
     def parse(self, spec: FileSpec) -> tuple[DataFrame, DataFrame]:
         return landing.accepted_rows(self.lines, spec)
 
     def append(self, spec: FileSpec, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-        """Stage accepted rows, append them to the target's delivered batches."""
+        """Append accepted rows, with their load time, to those the warehouse has for the target."""
         rows, status = self.parse(spec)
-        staged = self.wh.stage(rows.select(*[f.name for f in schema.fields]), spec.target)
-        self.wh.append(f"{spec.target}_delivered", staged, schema)
+        staged = self.wh.stage(rows.select(*schema.fieldNames()), spec.target)
+        timed = staged.withColumn("loaded_at", F.lit(self.began.isoformat(sep=" ")).cast("timestamp_ntz"))
+        self.wh.append(delivered(spec.target), timed, timed.schema)
         return staged, status
 
-    def upsert_into(self, spec: FileSpec, base: DataFrame, columns: list[str]
-                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def upsert_into(self, spec: FileSpec, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Merge accepted rows into the target as earlier loads left it."""
         rows, status = self.parse(spec)
-        batch = rows.select(*columns, "src_file", "src_line")
-        merged = upsert(base.select(*columns), batch, list(spec.keys), columns)
-        schema = T.StructType([base.schema[c] for c in columns])
-        self.wh.overwrite(spec.target, merged, schema)
-        return self.wh.read(spec.target), status, batch
+        stored = self.tables.read(spec.target)
+        schema = T.StructType([stored.schema[c] for c in [*columns, *LOAD_ORDER]])
+        base = last_row_per_key(stored, spec.keys, LOAD_ORDER, schema.fieldNames())
+        self.wh.overwrite(spec.target, upsert(base, rows, list(spec.keys), schema.fieldNames()), schema)
+        return self.wh.read(spec.target).select(*columns), status
 
-    def log(self, status: DataFrame, began) -> DataFrame:
+    def log(self, status: DataFrame) -> DataFrame:
         first_id = self.wh.next_id("data_load_log", LOAD_LOG)
-        log = self.wh.stage(_log_rows(status, began, wall_clock(), first_id), "load_log")
+        log = self.wh.stage(_log_rows(status, self.began, wall_clock(), first_id), "load_log")
         self.wh.append("data_load_log", log, LOAD_LOG)
         return log
 
@@ -267,10 +269,9 @@ class DetailLoad:
 def load_postings_append(spark: SparkSession, tables_dir: str,
                          warehouse: Warehouse | None = None) -> DataFrame:
     """Parse delivered posting files and append accepted ones, repeats kept."""
-    began = wall_clock()
     job = DetailLoad(spark, tables_dir, warehouse)
     rows, status = job.append(POSTING_FILE, LOADED_POSTING)
-    job.log(status, began)
+    job.log(status)
     return rows
 
 
@@ -281,68 +282,52 @@ DEAL_LOADED = T.StructType(DEAL.fields + [T.StructField("src_file", T.StringType
 def load_deals_mixed_encoding(spark: SparkSession, tables_dir: str,
                               warehouse: Warehouse | None = None) -> DataFrame:
     """Decode each deal file in its encoding, parse and append its deal versions."""
-    began = wall_clock()
     job = DetailLoad(spark, tables_dir, warehouse)
     rows, status = job.append(DEAL_FILE, DEAL_LOADED)
-    job.log(status, began)
+    job.log(status)
     return rows
 
 
 def load_single_table(spark: SparkSession, tables_dir: str,
                       warehouse: Warehouse | None = None) -> DataFrame:
     """Reload only the balance files into the balance table; nothing else is touched."""
-    began = wall_clock()
     job = DetailLoad(spark, tables_dir, warehouse)
-    merged, status, _ = job.upsert_into(BALANCE_FILE, job.tables.balance_snapshots,
-                                        BALANCE_SNAPSHOT_COLUMNS)
-    job.log(status, began)
+    merged, status = job.upsert_into(BALANCE_FILE, BALANCE_SNAPSHOT_COLUMNS)
+    job.log(status)
     return merged
 
 
+APPENDED = {"ft_posting": LOADED_POSTING, "deal_info": DEAL_LOADED}
+UPSERTED = {"ft_balance": BALANCE_SNAPSHOT_COLUMNS, "md_account": ACCOUNT_COLUMNS}
+
+
 def load_detail_layer(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None,
-                      strict: bool = False) -> DataFrame:
-    """Load posting, balance, account and deal files, each by its write mode.
+                      strict: bool = False, kinds: Sequence[FileSpec] = FILE_SPECS) -> DataFrame:
+    """Load posting, balance, account and deal files, or only some ``kinds``, each by its write mode.
 
     Returns per target: files_ok, files_failed, rows_in (data lines of accepted
     files) and rows_after (target rows after the load).  With ``strict`` the job
     raises ``LoadRejected`` after logging when some file was rejected.
     """
-    began = wall_clock()
     job = DetailLoad(spark, tables_dir, warehouse)
     summaries, statuses = [], []
-
-    def appended(target: str, base: DataFrame) -> DataFrame:
-        """Rows of an append target: the table as delivered and every batch loaded since."""
-        return base.select(F.lit(1)).unionAll(job.wh.read(f"{target}_delivered").select(F.lit(1)))
-
-    def summary(target: str, status: DataFrame, rows_after: DataFrame) -> tuple:
+    for spec in kinds:
+        if spec.mode == "append":
+            _, status = job.append(spec, APPENDED[spec.target])
+        else:
+            _, status = job.upsert_into(spec, UPSERTED[spec.target])
+        statuses.append(status)
         s = status.agg(F.count_if("accepted").alias("files_ok"),
                        F.count_if(~F.col("accepted")).alias("files_failed"),
                        F.coalesce(F.sum(F.when(F.col("accepted"), F.col("data_lines"))),
                                   F.lit(0)).cast("bigint").alias("rows_in")).first()
-        return (target, s.files_ok, s.files_failed, s.rows_in, rows_after.count())
-
-    _, st = job.append(POSTING_FILE, LOADED_POSTING)
-    statuses.append(st)
-    summaries.append(summary("ft_posting", st, appended(POSTING_FILE.target, job.tables.postings)))
-
-    _, st = job.append(DEAL_FILE, DEAL_LOADED)
-    statuses.append(st)
-    summaries.append(summary("deal_info", st, appended(DEAL_FILE.target, job.tables.deals)))
-
-    balances, st, _ = job.upsert_into(BALANCE_FILE, job.tables.balance_snapshots,
-                                      BALANCE_SNAPSHOT_COLUMNS)
-    statuses.append(st)
-    summaries.append(summary("ft_balance", st, balances))
-
-    accounts, st, _ = job.upsert_into(ACCOUNT_FILE, job.tables.accounts, ACCOUNT_COLUMNS)
-    statuses.append(st)
-    summaries.append(summary("md_account", st, accounts))
+        rows_after = Tables(spark, tables_dir, job.wh).read(spec.target).count()
+        summaries.append((spec.target, s.files_ok, s.files_failed, s.rows_in, rows_after))
 
     all_status = statuses[0]
     for s in statuses[1:]:
         all_status = all_status.unionByName(s)
-    log = job.log(all_status, began)
+    log = job.log(all_status)
     result = job.wh.stage(spark.createDataFrame(summaries, LOAD_SUMMARY), "load_summary")
     if strict and log.where(F.col("status") == "FAILED").limit(1).count():
         raise LoadRejected("some delivered files were rejected; see the load log")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import as_date, to_date
 from ledgerbook.operators.joins import broadcast_if_bounded
+from ledgerbook.plans.loads import load_deals_mixed_encoding
 from ledgerbook.schemas import MONEY_SUM
 from ledgerbook.sources.tables import Tables
 from ledgerbook.sources.warehouse import Warehouse
@@ -55,13 +56,20 @@ def loan_holiday_rows(deals: DataFrame, holidays: DataFrame, products: DataFrame
 def loan_holiday_info(spark: SparkSession, tables_dir: str,
                       warehouse: Warehouse | None = None) -> DataFrame:
     """Deal versions with their payment holidays and product names; writes the mart."""
-    t = Tables(spark, tables_dir)
-    rows = loan_holiday_rows(t.deals, t.loan_holidays, t.products)
     wh = warehouse or Warehouse(spark)
+    t = Tables(spark, tables_dir, wh)
+    rows = loan_holiday_rows(t.deals, t.loan_holidays, t.products)
     wh.overwrite("loan_holiday_info", rows, rows.schema)
     return wh.read("loan_holiday_info").select(*LOAN_HOLIDAY_COLUMNS)
 
 
+def loan_holiday_refresh(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load newly delivered deal files, then rebuild the mart from all deals."""
+    wh = warehouse or Warehouse(spark)
+    load_deals_mixed_encoding(spark, tables_dir, wh)
+    return loan_holiday_info(spark, tables_dir, wh)
+
+
 def holiday_by_product_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holidays, distinct deals, early finishes and deal volume per product and holiday type."""
     t = Tables(spark, tables_dir)

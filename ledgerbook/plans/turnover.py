@@ -30,6 +30,7 @@ from ledgerbook.sources.tables import Tables
 from ledgerbook.sources.warehouse import Warehouse, wall_clock
 
 PROC_TURNOVER = "ds.fill_account_turnover_f"
+TURNOVER_MART = "dm_account_turnover_f"
 
 
 def turnover_from_sums(sums: DataFrame, accounts_raw: DataFrame, accounts: DataFrame,
@@ -82,15 +83,17 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def write_turnover(wh: Warehouse, rows: DataFrame, start: dt.date, end: dt.date,
-                   replace_all_days: bool = True) -> DataFrame:
-    """Replace the period's days in the turnover mart, log each day that wrote rows."""
+def write_days(wh: Warehouse, rows: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Replace some days in the turnover mart, log each day that wrote rows; return the rows."""
     began = wall_clock()
-    counts, staged = wh.replace_dates("dm_account_turnover_f", rows.select(*TURNOVER_COLUMNS),
-                                      TURNOVER, "on_date",
-                                      _days(start, end) if replace_all_days else None)
+    counts, written = wh.replace_dates(TURNOVER_MART, rows, TURNOVER, "on_date", days)
     wh.log_procedure(PROC_TURNOVER, counts, began, wall_clock())
-    return staged.select(*TURNOVER_COLUMNS)
+    return written.select(*TURNOVER_COLUMNS)
+
+
+def write_turnover(wh: Warehouse, rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Replace the period's days in the turnover mart, log each day that wrote rows."""
+    return write_days(wh, rows, _days(start, end))
 
 
 def account_turnover_day(spark: SparkSession, tables_dir: str, on_date=dt.date(2018, 3, 15),
@@ -98,7 +101,7 @@ def account_turnover_day(spark: SparkSession, tables_dir: str, on_date=dt.date(2
     """Turnover of one day, written to the turnover mart (the day job)."""
     d = to_date(on_date)
     wh = warehouse or Warehouse(spark)
-    rows = account_turnover(Tables(spark, tables_dir), d, d)
+    rows = account_turnover(Tables(spark, tables_dir, wh), d, d)
     return write_turnover(wh, rows, d, d)
 
 
@@ -108,7 +111,7 @@ def account_turnover_period(spark: SparkSession, tables_dir: str, start=dt.date(
     """The day job for every day of a period (January 2018 by default), written to the mart."""
     s, e = to_date(start), to_date(end)
     wh = warehouse or Warehouse(spark)
-    rows = account_turnover(Tables(spark, tables_dir), s, e)
+    rows = account_turnover(Tables(spark, tables_dir, wh), s, e)
     return write_turnover(wh, rows, s, e)
 
 

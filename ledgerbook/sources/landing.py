@@ -89,10 +89,10 @@ def decode_as(line: Column, encoding: Column) -> Column:
 
 def decoded_lines(lines: DataFrame, detect: bool) -> DataFrame:
     """Lines with a ``text`` column: decoded in each file's encoding when ``detect``,
-    else as UTF-8.  Adds an ``encoding`` column."""
+    else as UTF-8 (NULL where a line isn't).  Adds an ``encoding`` column."""
     if not detect:
         return lines.withColumn("encoding", F.lit(ENCODINGS[0])) \
-            .withColumn("text", F.decode(F.col("line"), "UTF-8"))
+            .withColumn("text", F.try_validate_utf8(F.col("line").cast("string")))
     # one row per file joined to every line of it; adaptive execution sees the real
     # size of this aggregate once it is materialized and broadcasts it, so a file
     # holding most of the lines is not gathered on one task
@@ -184,6 +184,8 @@ DEAL_FILE = FileSpec(
 
 FILE_SPECS = (POSTING_FILE, BALANCE_FILE, ACCOUNT_FILE, DEAL_FILE)
 RULES = ("field_count", "date", "number", "not_null", "length")
+#: Rule that a line breaks if it isn't in the encoding its kind of file must have.
+ENCODING_RULE = "encoding"
 
 
 def files_of(lines: DataFrame, spec: FileSpec) -> DataFrame:
@@ -197,7 +199,8 @@ def _typed(f: Field, raw: Column) -> Column:
     elif f.kind == "long":
         v = raw.try_cast("bigint")
     elif f.kind == "money":
-        v = raw.try_cast(MONEY)
+        # more decimals than the column holds would be rounded away
+        v = F.when(raw.try_cast("decimal(38,15)") == raw.try_cast(MONEY), raw.try_cast(MONEY))
     else:
         v = raw
     return F.when(~empty, v)
@@ -207,7 +210,7 @@ def checked_lines(lines: DataFrame, spec: FileSpec) -> DataFrame:
     """Data lines of the spec's files with typed fields and the rules each line breaks.
 
     Output: file_name, line_no, the typed fields, ``broken`` (array of rule names;
-    a line with the wrong field count breaks only that rule).
+    a line with the wrong field count, or one that can't be decoded, breaks only that rule).
     """
     data = decoded_lines(files_of(lines, spec), spec.detect_encoding) \
         .where(F.col("line_no") > 1)
@@ -236,7 +239,8 @@ def checked_lines(lines: DataFrame, spec: FileSpec) -> DataFrame:
             out = out | F.coalesce(c, F.lit(False))
         return out
 
-    broken = F.when(wrong_count, F.array(F.lit("field_count"))).otherwise(
+    broken = F.when(F.col("_f").isNull(), F.array(F.lit(ENCODING_RULE))) \
+        .when(wrong_count, F.array(F.lit("field_count"))).otherwise(
         F.filter(F.array(*[F.when(any_of(checks[r]), F.lit(r)) for r in RULES[1:]
                            if r in spec.rules]), lambda x: x.isNotNull()))
     return data.select("file_name", "line_no", "encoding", *typed, broken.alias("broken"))

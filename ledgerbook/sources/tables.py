@@ -7,6 +7,9 @@
 The upsert-loaded tables arrive as load batches that may repeat a key; the
 ``*_versions`` accessors give the table as the upsert leaves it: the last row
 per key in (src_file, src_line) order.
+
+With a warehouse, a table that loads have stored there is read from it instead, and
+rows that loads have appended to a table count with those of the folder.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerbook.operators.dedup import last_row_per_key
+from ledgerbook.sources.warehouse import Warehouse
 
 ACCOUNT_KEY = ["data_actual_date", "account_rk"]
 BALANCE_KEY = ["on_date", "account_rk"]
@@ -31,15 +35,35 @@ CHART_COLUMNS = ["chapter", "chapter_name", "section_number", "section_name", "s
                  "ledger_account_name", "characteristic", "start_date", "end_date"]
 
 
+def delivered(table: str) -> str:
+    """The warehouse table that holds the rows which loads appended to ``table``."""
+    return f"{table}_delivered"
+
+
 class Tables:
-    """The tables of one warehouse folder, read lazily as DataFrames."""
+    """The tables of one folder, or as the loads into ``warehouse`` left them, read lazily as DataFrames.
+
+    A table that was read once stays the same for this object, also while loads go on.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.warehouse = warehouse
+        self._frames: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        if name not in self._frames:
+            self._frames[name] = self._current(name)
+        return self._frames[name]
+
+    def _current(self, name: str) -> DataFrame:
+        if self.warehouse and self.warehouse.exists(name):
+            return self.warehouse.read(name)
+        given = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        if self.warehouse and self.warehouse.exists(delivered(name)):
+            return given.unionByName(self.warehouse.read(delivered(name)).select(*given.columns))
+        return given
 
     # raw tables ---------------------------------------------------------------
     @property
