@@ -30,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_50k.tiktoken"
 CHUNK_CHARS, OVERLAP_CHARS = 1 << 16, 1 << 10
 _split = regex.compile(PATTERN)
+#: White space this long is encoded as the piece it is: the tokenizer's own search for its end recurses.
+_long_space = regex.compile(r"\s{1000,}+")
 
 
 def stretches(text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> list[str]:
@@ -39,16 +41,17 @@ def stretches(text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS)
     spans = [(at, min(at + chunk + overlap, len(text))) for at in range(0, len(text), chunk)]
     with ThreadPoolExecutor(2) as pool:
         parts = list(pool.map(lambda span: _boundaries(text, *span), spans))
-    cuts, found = [0], parts[0]
+    cuts, found, reach = [0], parts[0], spans[0][1]
     for (start, end), part in zip(spans[1:], parts[1:]):
         shared = np.intersect1d(found[found >= start], part, assume_unique=True)
         # A stretch ends after a piece that isn't white space: that is split by what follows it.
         joint = next((int(at) for at in shared if at > cuts[-1] and not text[at - 1].isspace()), None)
-        if joint is None:  # one match reaches through the overlap
-            found = _boundaries(text, cuts[-1], end)
-        else:
+        if joint is not None:
             cuts.append(joint)
-            found = part
+            found, reach = part, end
+        elif end > reach:  # one match reaches through the overlap: look twice as far, so that its length costs no more
+            reach = min(len(text), 2 * end - cuts[-1])
+            found = _boundaries(text, cuts[-1], reach)
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
@@ -74,6 +77,23 @@ def _model(data: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=_ranks(data), special_tokens={})
 
 
+@lru_cache(2)
+def _one_piece(data: bytes) -> tiktoken.Encoding:
+    """Takes all it is given for one piece."""
+    return tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=_ranks(data), special_tokens={})
+
+
+def _encode(data: bytes, text: str) -> list[int]:
+    """Token ids of a stretch."""
+    ids, at = [], 0
+    for space in _long_space.finditer(text):
+        # The last character before a word is split off: it may belong to the word.
+        end = space.end() - (space.end() < len(text))
+        ids += _model(data).encode_ordinary(text[at:space.start()]) + _one_piece(data).encode_ordinary(text[space.start():end])
+        at = end
+    return ids + _model(data).encode_ordinary(text[at:])
+
+
 @lru_cache(2)
 def _vocabulary(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all tokens in order of rank, and where each begins."""
@@ -86,9 +106,9 @@ def encoder(ranks: bytes) -> Callable[[Column], Column]:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        model, ids, ends = _model(ranks), [np.zeros(0, np.int32)], [0]
+        ids, ends = [np.zeros(0, np.int32)], [0]
         for text in texts:
-            parts = [np.array(model.encode_ordinary(part), np.int32) for part in stretches(text.as_py() or "")]
+            parts = [np.array(_encode(ranks, part), np.int32) for part in stretches(text.as_py() or "")]
             ids += parts
             ends.append(ends[-1] + sum(map(len, parts)))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))

@@ -91,13 +91,14 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     A row reaches the driver as the shares of its subwords, ``BUCKETS`` numbers at most however
     long its text is. ``lost`` is the share of right predictions that calibration may reject.
-    Raises ValueError if no row has both a language and a letter.
+    If no row has both a language and a letter, the model knows no language: it tells none and
+    rejects only texts without letters.
     """
     rows = labelled.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     found = sample(rows, per_language).mapInArrow(
         _sparse, "id string, lang string, at array<int>, share array<float>").toArrow().to_pandas().sort_values(["lang", "id"])
     if found.empty:
-        raise ValueError("no labelled row has a language and a letter")
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
     languages = sorted(found["lang"].unique())
     target = np.searchsorted(languages, found["lang"])
     made = np.random.default_rng(0)
@@ -134,20 +135,22 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with lang_pred, score (its probability) and accepted (score high enough).
 
-    A text that is null or has no letter is ``und`` with score 0 and not accepted. Columns of
-    ``docs`` with these names are replaced.
+    A text that is null or has no letter is ``und`` with score 0 and not accepted. A model that
+    knows no language gives ``und`` and score 0 to all, and accepts those with letters. Columns
+    of ``docs`` with these names are replaced.
     """
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, accepted: boolean>")
     def language(texts: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, scores, accepted = [], [], []
         for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
             for text in part.column(0):
                 x = subwords(text.as_py() or "")
-                sure = None if x is None else _softmax((x @ model.weights + model.bias) / model.temperature)
+                sure = None if x is None or not model.languages else _softmax((x @ model.weights + model.bias) / model.temperature)
                 names.append("und" if sure is None else model.languages[int(sure.argmax())])
                 scores.append(0.0 if sure is None else float(sure.max()))
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+                accepted.append(x is not None and scores[-1] >= model.least)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
+                                          ["lang_pred", "score", "accepted"])
 
     return docs.withColumn("_language", language(text_col)).withColumns(
-        {"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language") \
-        .withColumn("accepted", F.expr(f"lang_pred <> 'und' AND score >= {model.least!r}"))
+        {name: F.col(f"_language.{name}") for name in ("lang_pred", "score", "accepted")}).drop("_language")

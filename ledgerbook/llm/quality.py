@@ -58,12 +58,16 @@ def _lasso(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 600) -> tu
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", label_col: str = "quality", most_rows: int = 20_000,
         trees: int = 30, depth: int = 3, penalty: float = 0.001) -> Rules:
-    """Fit the rules on about ``most_rows`` rows that have STATISTICS and a label of 0 or 1."""
+    """Fit the rules on about ``most_rows`` rows that have STATISTICS and a label of 0 or 1.
+
+    Without rows of both labels nothing tells them apart: there are no rules, and every score is
+    the smoothed share of label 1 (0.5 without labelled rows).
+    """
     rows = bounded_sample(labelled.where(F.col(label_col).isin(0, 1)), id_col, most_rows) \
         .select(label_col, *STATISTICS).toArrow().to_pandas()
     y = rows.pop(label_col).to_numpy(dtype=float)
     if len(set(y)) < 2:
-        raise ValueError("labelled rows of both kinds are needed")
+        return Rules([], [], float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1))))
     x = rows.to_numpy(dtype=float)
     order = np.lexsort((y, *x.T))  # rows arrive in any order
     x, y = x[order], y[order]

@@ -2,11 +2,11 @@
 
 Candidates are the whole values assigned to a credential's name, whatever their length and
 characters, and elsewhere runs of twelve or more characters that keys are written in, with a digit.
-Formats that are certain label some of them: provider keys and values assigned to a credential's
-name are secrets; addresses, links, dates and plain numbers are not. The forest learns from
+Formats label some of them: provider keys and long mixed values assigned to a credential's name
+are secrets; addresses, links, dates, plain numbers and calls in program code are not. The forest learns from
 these findings what tells them apart, by length, character transitions, the part that known
-words cover, the path it stands in and the words beside it, and judges every candidate. Assigned
-values have a forest of their own. So that it can judge short ones too, it also learns the
+words cover, the path it stands in and the words beside it, and judges every candidate; only the
+formats of providers are secrets whatever it says. Assigned values have a forest of their own. So that it can judge short ones too, it also learns the
 beginnings of assigned credentials, with and without digits, and ordinary words in their place.
 """
 
@@ -39,6 +39,9 @@ _IS_VALUE = re.compile(_CREDENTIAL + "[=:]\\s*[\"']?$")
 _PROVIDER = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|"
                        r"AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{20,}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+")
 _HARMLESS = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+\.?|(?:https?:)?//.*|www\..*|[\d.:/+-]+|\d{4}-\d\d-\d\dT[\d:.+Z-]+")
+#: A call or subscript in program code, such as get_token_v2(), and a name of several words.
+_CODE = re.compile(r"[A-Za-z_$][\w$]*(?:(?:\.|->|::)[A-Za-z_$][\w$]*)*[(\[].*", re.S)
+_NAME_OF_WORDS = re.compile(r"_*[A-Za-z]+\d{0,3}(?:[_.-]+[A-Za-z]+\d{0,3})+")
 _DIGIT = re.compile(r"\d")
 _CONTEXT = 40
 _WORD = re.compile(r"[^\W\d_]{2,}")
@@ -78,7 +81,12 @@ def candidates(text: str) -> Iterator[tuple[int, str, str, str]]:
 
 
 def known_label(found: str, before: str) -> int | None:
-    """1 for formats that only credentials have, 0 for formats that none has, else None."""
+    """1 for formats that credentials have, 0 for formats that none has, else None."""
+    if not _PROVIDER.search(found):
+        if _CODE.fullmatch(found):
+            return 0
+        if _NAME_OF_WORDS.fullmatch(found):
+            return None
     run = _CANDIDATE.match(found)
     key = run.group() if run and _ASSIGNED.search(before) else ""
     if _PROVIDER.fullmatch(found) or len(key) >= 16 and _DIGIT.search(key) and re.search("[A-Za-z]", key):
@@ -97,6 +105,8 @@ def _short_values(rows: list[tuple]) -> list[tuple]:
             size = 6 + i % 10
             made += [(part[:size], before, after, 1) for part in (found, _DIGIT.sub("", found)) if part]
             made += [(words[(2 * i + k) * 7919 % len(words)], before, after, 0) for k in range(2)]
+            name = "_".join(words[(3 * i + k) * 104729 % len(words)] for k in range(2 + i % 3))
+            made += [(name + ("", "2", "_v2", "()")[i % 4], before, after, 0)]
     return made
 
 
@@ -128,7 +138,7 @@ def train(labelled: DataFrame, most_each: int = 4000, trees: int = 40, depth: in
     """Fit on about ``most_each`` different findings of each label (columns as those of ``findings``).
 
     Without findings of both labels the model takes no candidate for a secret by its looks;
-    those in a credential's format are still found.
+    those in a provider's format are still found.
     """
     labelled = stage(labelled.select("found", "before", "after", "is_secret").distinct(), "findings")
     sides = [bounded_sample(labelled.where(F.col("is_secret") == label), ["found", "before", "after"], most_each) for label in (0, 1)]
@@ -154,16 +164,16 @@ def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text", le
     """``docs`` with n_candidates and ``secrets``, an array of (start, length, score).
 
     Places count code points from 0. A candidate is a secret if at least ``least`` of the
-    forest's votes say so, or if it has a credential's format. Null and empty texts have none.
+    forest's votes say so, or if it has the format of a provider's keys. Null and empty texts have none.
     """
     @F.arrow_udf("struct<n_candidates: int, secrets: array<struct<start: int, length: int, score: double>>>")
     def scan(texts: pa.Array) -> pa.Array:
-        rows, which, labels, places, assigned = [], [], [], [], []
+        rows, which, certain, places, assigned = [], [], [], [], []
         for i, text in enumerate(texts):
             for start, found, before, after in candidates(text.as_py() or ""):
                 rows.append(_features(found, before, after, model.transitions, model.words))
                 which.append(i)
-                labels.append(known_label(found, before))
+                certain.append(bool(_PROVIDER.search(found)))
                 places.append((start, len(found)))
                 assigned.append(bool(_IS_VALUE.search(before)))
         scores = np.zeros(len(rows))
@@ -171,9 +181,9 @@ def find_secrets(docs: DataFrame, model: SecretModel, text_col: str = "text", le
             if chosen.any():
                 scores[chosen] = predict(trees, np.array(rows)[chosen])
         out = [{"n_candidates": 0, "secrets": []} for _ in texts]
-        for i, label, (start, length), score in zip(which, labels, places, scores):
+        for i, sure, (start, length), score in zip(which, certain, places, scores):
             out[i]["n_candidates"] += 1
-            if label == 1 or score >= least:
+            if sure or score >= least:
                 out[i]["secrets"].append({"start": start, "length": length, "score": float(score)})
         return pa.array(out, pa.struct([("n_candidates", pa.int32()), ("secrets", pa.list_(pa.struct(
             [("start", pa.int32()), ("length", pa.int32()), ("score", pa.float64())])))]))

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 
 import pytest
 import tiktoken
@@ -43,3 +44,14 @@ def test_round_trip_equals_tokenizer(spark, sf_dirty, model, tmp_path):
 def test_no_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert jobs.token_round_trip(spark, str(tmp_path)).count() == 0
+
+
+def test_long_runs_take_linear_time(model):
+    for text in (" " * 3_000_000 + "y", "a\x1c\n" + "\n " * 400_000 + "\nb", "\u3000" * 3000, "ab \x85" + " \t" * 900 + " 7"):
+        ids = [i for part in bpe.stretches(text) for i in bpe._encode(bpe.read_ranks(), part)]
+        assert model.decode(ids) == text
+        if len(text) < 100_000:
+            assert ids == model.encode_ordinary(text)
+    started = time.process_time()
+    assert "".join(bpe.stretches("x" * 16_000_000)) == "x" * 16_000_000
+    assert time.process_time() - started < 15

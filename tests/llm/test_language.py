@@ -1,5 +1,3 @@
-import pytest
-
 from ledgerbook.llm import jobs, language
 
 
@@ -21,8 +19,14 @@ def test_odd_texts(spark):
     assert [found[i].lang_pred for i in range(5)] == ["und", "und", "und", "aa", "bb"]
     assert all(0 <= r.score <= 1 for r in found.values()) and not any(found[i].accepted for i in range(3))
     assert language.predict(docs.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        language.train(spark.createDataFrame([(1, "12", "aa"), (2, "text", None)], "doc_id long, text string, lang string"))
+
+
+def test_nothing_to_learn_from(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "12", "aa"), (2, "text", None)], "doc_id long, text string, lang string")
+    found = {r.doc_id: (r.lang_pred, r.score, r.accepted) for r in language.predict(rows, language.train(rows)).collect()}
+    assert found == {1: ("und", 0.0, False), 2: ("und", 0.0, True)}
+    rows.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert jobs.languages(spark, str(tmp_path)).count() == 0
 
 
 def test_learns_every_labelled_language(spark):

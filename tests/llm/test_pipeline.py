@@ -21,8 +21,19 @@ def test_each_stage_takes_effect(spark, sf_dirty):
 def test_odd_rows(spark, tmp_path):
     text = " ".join(f"lorem{'abcdefgh'[i % 8]} ipsum{'xyz'[i % 3]}" for i in range(40))
     rows = [(1, text, "aa"), (1, text, "aa"), (2, text, "aa"), (None, text, None), (3, None, "aa"), (4, "", None), (5, "12 34", None)]
-    columns = "doc_id long, text string, lang string, source string, n_chars long, row_key int"
-    docs = spark.createDataFrame([(*r, None, None, 0) for r in rows], columns)
+    clashing = ["row_key", "row", "_row", "doc", "score", "accepted", "lang_pred", "secrets", "n_candidates"]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} int" for c in clashing)
+    docs = spark.createDataFrame([(*r, None, None, *range(len(clashing))) for r in rows], columns)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert len(corpus_pipeline.run(spark, str(tmp_path)).collect()) == 1
+    for _, function in corpus_pipeline.STAGES[:-1]:
+        kept = function(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert {tuple(r[c] for c in clashing) for r in kept.collect()} == {tuple(range(len(clashing)))}
+
+
+def test_no_rows(spark, sf_dirty, tmp_path):
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(f"{sf_dirty}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

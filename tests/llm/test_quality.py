@@ -1,5 +1,3 @@
-import pytest
-
 from ledgerbook.llm import jobs, quality
 
 
@@ -21,5 +19,13 @@ def test_odd_texts(spark):
     found = {r.doc_id: r.predicted for r in quality.score(quality.statistics(docs), rules).collect()}
     assert found == {0: 0, 1: 0, 2: 0, 3: 1, 4: 0, 5: 1}
     assert quality.statistics(docs.limit(0)).count() == 0
-    with pytest.raises(ValueError):
-        quality.fit(quality.statistics(docs).withColumn("quality", docs.doc_id * 0))
+
+
+def test_nothing_to_learn_from(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "some text") for i in range(8)], "doc_id long, text string")
+    rows = quality.statistics(docs)
+    scores = [r.score for r in quality.score(rows, quality.fit(rows.withColumn("quality", docs.doc_id * 0))).collect()]
+    assert len(scores) == 8 and all(abs(s - 0.1) < 1e-9 for s in scores)
+    docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "1 AS quality").limit(0).write.parquet(str(tmp_path / "labels.parquet"))
+    assert jobs.quality_scores(spark, str(tmp_path)).count() == 0

@@ -65,3 +65,17 @@ def test_copies_of_a_finding_do_not_decide_the_sample(spark):
         model = secrets.train(part, most_each=300, trees=2)
         sizes.append(len(model.trees))
     assert sizes == [2, 2, 2]
+
+
+def test_program_code_is_no_secret(spark):
+    # Keys are made up for the test.
+    made = random.Random(6)
+    key = lambda: "".join(made.choices("0123456789abcdef", k=38)) + "7a"
+    words = "read the access list from each request and get user names in order to send them on".split()
+    rows = [(f'{" ".join(made.sample(words, 9))} token = "{key()}" and mail bob.{i}@mail{i}.example.com',) for i in range(300)]
+    model = secrets.train(secrets.findings(spark.createDataFrame(rows, "text string")))
+    texts = ["token = get_access_token_v2_from_request() and", "token = request.headers[0] and", "password = user_names_v2_from_list and",
+             f"token = {key()} and", "secret = AKIA" + "A1B2" * 4]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n long, text string")
+    found = {r.n: len(r.secrets) for r in secrets.find_secrets(docs, model).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1}
