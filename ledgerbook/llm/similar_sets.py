@@ -6,9 +6,12 @@ hashes are dealt into more than k parts, at least one part is equal in both. One
 in each pair of neighbouring parts is left out in turn, and what remains is hashed to a
 signature. Similar sets therefore always share a signature, and no other pairs are tried.
 
+* There are more parts than can differ, so similar sets share several signatures. Each set leaves
+  out as many of its most frequent ones, less one: the rarest that two similar sets share stays in both.
 * Equal sets are one set from the start; a task emits the signatures of a set once.
 * Each set is first compared with a single one, the first of those it shares a signature with.
-  Other pairs are compared after that only where they are not yet connected.
+  Other pairs are compared after that only where they are not yet connected. A pair that shares
+  several signatures is left to an earlier one wherever the few before show that there is one.
 * Pairs are left out only if their sizes or parity sketches rule the similarity out. A parity
   differs only where the sets do, so this loses none.
 * What is left is checked on the whole texts.
@@ -30,6 +33,10 @@ from ledgerbook.llm.words import mix, shingle_set, slices, split_words
 _SKETCH = [f"s{i}" for i in range(8)]
 #: Bits of a second sketch, which also tells sets of many thousand shingles apart.
 _FINE_BITS = 1 << 13
+#: Signatures of a set that are remembered at its next one, to meet a pair once and not at each.
+_BEFORE = 16
+#: Parts beyond those that can differ, as a share of them.
+_SPARE = 0.25
 
 
 def band_limits(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -40,12 +47,12 @@ def band_limits(percent: int, largest: int = 1 << 40) -> np.ndarray:
     return np.array(limits)
 
 
-def signatures(shingles: np.ndarray, percent: int, limits: np.ndarray) -> np.ndarray:
-    """The signatures of a set for its own band and the next larger one.
+def signatures(shingles: np.ndarray, percent: int, limits: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """The signatures of a set for its own band and the next larger one, and how many it may leave out.
 
-    Empty parts are equal in very many sets. There are more parts than needed, so a similar pair
-    shares a part that isn't empty unless both sets have ``spare`` empty ones. Only such sets
-    give signatures to their empty parts.
+    Similar sets have at least ``spare`` equal parts. Empty parts are equal in very many sets, so they
+    give signatures only in sets that have ``spare`` of them. In all others the parts that aren't empty
+    and equal number at least ``spare`` less the empty ones, and all of these but one may be left out.
     """
     found = []
     own = int(np.searchsorted(limits, len(shingles)))
@@ -54,17 +61,18 @@ def signatures(shingles: np.ndarray, percent: int, limits: np.ndarray) -> np.nda
         differing = (100 - percent) * int(limits[own] + limits[band]) // (100 + percent)
         if differing == 0:  # only equal sets are similar enough
             continue
-        parts = 2 * ((most + most // 16) // 2 + 2)
+        parts = 2 * (int(most * (1 + _SPARE)) // 2 + 2)
         spare = parts - differing
         part = (shingles % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part, mix(shingles))
         sums += np.arange(parts, dtype=np.uint64) << np.uint64(32)
         filled = np.bincount(part, minlength=parts) > 0
-        if parts - np.count_nonzero(filled) < spare:
+        more = spare - (parts - np.count_nonzero(filled))
+        if more > 0:
             sums = sums[filled]
-        found.append(mix(mix(sums) + np.uint64(band)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        found.append((max(more - 1, 0), mix(mix(sums) + np.uint64(band))))
+    return found
 
 
 def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
@@ -110,14 +118,15 @@ def _features(words: int):
 
 
 def _signatures(words: int, percent: int):
-    """The signatures of each set, once for each task that meets it."""
+    """The signatures of each set for each band, once for each task that meets it."""
     limits = band_limits(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets, ids, new in _sets(batches, words):
-            found = [(i, signatures(s, percent, limits).view(np.int64)) for s, i, n in zip(sets, ids, new) if n]
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
-                                              pa.array([f[1] for f in found], pa.list_(pa.int64()))], ["set_id", "signatures"])
+            found = [(i, k, more, s.view(np.int64)) for x, i, n in zip(sets, ids, new) if n
+                     for k, (more, s) in enumerate(signatures(x, percent, limits))]
+            yield pa.RecordBatch.from_arrays([pa.array([f[j] for f in found], kind) for j, kind in enumerate(
+                (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())))], ["set_id", "band", "more", "signatures"])
 
     return run
 
@@ -156,11 +165,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         _features(words), f"id {id_type}, n_shingles bigint, set_id bigint, {sketch}, fine array<bigint>"), "features")
     known = features.where("id IS NOT NULL AND set_id IS NOT NULL")
     same = Window.partitionBy("signature")
+    frequent = Window.partitionBy("set_id", "band").orderBy(F.desc("n"), "signature")
     members = stage(
-        texts.where("id IS NOT NULL").mapInArrow(_signatures(words, percent), "set_id bigint, signatures array<bigint>")
-        .select("set_id", F.explode("signatures").alias("signature"))
-        .withColumns({"first": F.min("set_id").over(same), "last": F.max("set_id").over(same)})
-        .where("first <> last").select("signature", "set_id", "first").distinct(), "members")
+        texts.where("id IS NOT NULL").mapInArrow(
+            _signatures(words, percent), "set_id bigint, band int, more int, signatures array<bigint>")
+        .select("set_id", "band", "more", F.explode("signatures").alias("signature"))
+        .withColumns({"first": F.min("set_id").over(same), "last": F.max("set_id").over(same), "n": F.count("*").over(same)})
+        .where("first <> last").drop("last").distinct()
+        .withColumn("place", F.row_number().over(frequent)).where("place > more").select("signature", "set_id", "first"), "members")
     profiles = stage(
         known.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
         .agg(F.min("id").alias("id"), F.min("n_shingles").alias("n"),
@@ -190,10 +202,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     grouped = members.select("signature", "set_id").join(stage(joined, "joined"), "set_id")
     open_ = grouped.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")) \
         .where("x <> y").select("signature")
-    apart = stage(grouped.join(open_, "signature", "left_semi"), "apart").join(profiles.drop("id", "fine"), "set_id")
+    earlier = Window.partitionBy("set_id").orderBy("signature").rowsBetween(-_BEFORE, -1)
+    apart = stage(grouped.join(open_, "signature", "left_semi").withColumn("before", F.collect_list("signature").over(earlier)), "apart") \
+        .join(profiles.drop("id", "fine"), "set_id")
     more = compare(
         apart.alias("p").join(apart.alias("q"), F.expr(
-            "p.signature = q.signature AND p.set_id < q.set_id AND p.component <> q.component") & possible)
+            "p.signature = q.signature AND p.set_id < q.set_id AND p.component <> q.component AND "
+            "NOT arrays_overlap(p.before, q.before)") & possible)
         .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b")).distinct())
 
     groups = components(links.union(more)).toDF("set_id", "component")
