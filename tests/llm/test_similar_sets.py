@@ -1,3 +1,4 @@
+import random
 import re
 
 from ledgerbook.llm.similar_sets import similar_documents
@@ -64,3 +65,20 @@ def test_copy_without_id_comes_first(spark):
     rows = [(None, " ".join(words)), (2, " ".join(words)), (1, " ".join([*words[:-1], "other"]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     assert {tuple(r) for r in similar_documents(docs).collect()} == {(None, 97, None), (2, 97, 1), (1, 97, 1)}
+
+
+def test_near_copies_around_the_limit_with_common_passages(spark):
+    """Texts of some bases with words changed here and there, and passages that many of them hold."""
+    made = random.Random(8)
+    word = lambda n: [f"w{made.randrange(10**6)}" for _ in range(n)]
+    common = [word(60) for _ in range(3)]
+    rows = []
+    for base in (word(made.choice((12, 40, 150, 400))) for _ in range(25)):
+        for _ in range(10):
+            text = list(base)
+            for at in made.sample(range(len(text)), len(text) * made.randrange(5) // 100):
+                text[at] = word(1)[0]
+            rows.append((len(rows), " ".join(text + made.choice(common) * made.randrange(2))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (85, 70):
+        assert found(similar_documents(docs, percent=percent)) == brute_force(rows, percent)
