@@ -5,12 +5,11 @@ with the smallest hash of its next words. The choice depends on nothing but the
 passage has the same suffixes wherever it stands, and one at least begins within its first
 ``_SPREAD`` words. A repeated passage of ``least`` words therefore shows as suffixes that agree
 in ``least - _SPREAD + 1`` words. Suffixes whose beginning no other document has are dropped.
-The rest are sorted with the words around them, compared with their neighbours, and extended
-to the left and right as far as another document goes along.
 
-A beginning that very many suffixes have would make one large group of neighbours. Its suffixes
-are told apart by their context first, and grouped minima over the extended passages find
-what they share, so that no task has to hold such a group.
+The rest are extended to the left and right, as far as they are the first suffix of a passage.
+Suffixes that are equal so far count as one. Where they differ, each passage on the way is looked
+up among those of all other suffixes, and those that touch become one span. All of this is grouped
+minima and joins, so a passage may stand in any number of documents.
 """
 
 from __future__ import annotations
@@ -26,214 +25,103 @@ from ledgerbook.llm.staging import stage
 from ledgerbook.llm.words import Words, mix, slices, split_words, windows
 
 _SPREAD, _SEED_WORDS = 16, 8
-_SIDE = _SPREAD - 1  # words of context to each side of a suffix's beginning
-#: Sorted suffixes that are compared at a time.
-_ROWS = 200_000
-#: Beginnings of more suffixes than this aren't compared within one task.
-_FREQUENT = 5_000
 
 
-def minimisers(hashes: np.ndarray, right: int) -> np.ndarray:
-    """Places of the suffixes that are kept, with at least ``right`` words to go."""
-    seeds = windows(hashes, _SEED_WORDS)
-    if len(seeds) < _SPREAD:
-        return np.zeros(0, np.int64)
-    runs = np.lib.stride_tricks.sliding_window_view(seeds, _SPREAD)
-    places = np.unique(np.arange(len(runs)) + runs.argmin(axis=1))
-    return places[places + right <= len(hashes)]
+def first_suffixes(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each passage of ``least`` words begins, and the place of the first suffix that is kept in it."""
+    ends = np.repeat(words.first[1:], np.diff(words.first))
+    begins = np.flatnonzero(np.arange(len(ends)) + least <= ends)
+    if not len(begins):
+        return begins, begins
+    seeds = windows(words.hashes, _SEED_WORDS)
+    n = len(seeds) - _SPREAD + 1
+    smallest, ahead = seeds[:n].copy(), np.zeros(n, np.int64)
+    for i in range(1, _SPREAD):
+        smaller = seeds[i:i + n] < smallest
+        smallest[smaller], ahead[smaller] = seeds[i:i + n][smaller], i
+    return begins, begins + ahead[begins]
 
 
 def _beginnings(hashes: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
     out = np.zeros(len(places), np.uint64)
     for i in range(n):
         out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[places + i]
-    return mix(out)
+    return mix(out).view(np.int64)
 
 
-def _each_text(w: Words) -> Iterator[np.ndarray]:
-    return (w.hashes[a:b] for a, b in zip(w.first[:-1], w.first[1:]))
-
-
-def _suffixes(right: int):
-    """(key, places, beginnings) of each text; a list each, so that a row stays one text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = []
-                for hashes in _each_text(split_words(part.column("text"))):
-                    found.append(_beginnings(hashes, minimisers(hashes, right), right).view(np.int64))
-                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(found, pa.list_(pa.int64()))], ["key", "beginnings"])
-
-    return run
-
-
-def _with_context(right: int):
-    """The shared suffixes of each text with the words beside their beginning, 0 beyond the text."""
+def _suffixes(least: int):
+    """(key, beginnings of the suffixes) of each text; a list each, so that a row stays one text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                for i, hashes in enumerate(_each_text(split_words(part.column("text")))):
-                    places = minimisers(hashes, right)
-                    starts = _beginnings(hashes, places, right)
-                    shared = np.isin(starts.view(np.int64), np.asarray(part.column("shared")[i].values))
-                    places, starts = places[shared], starts[shared]
-                    padded = np.concatenate([np.zeros(_SIDE, np.uint32), (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1),
-                                             np.zeros(_SIDE, np.uint32)])
-                    around = np.concatenate([np.arange(-1, -_SIDE - 1, -1), np.arange(right, right + _SIDE)]) + _SIDE
-                    context = np.ascontiguousarray(padded[places[:, None] + around])
-                    # A text that repeats itself has many such suffixes alike: they are one row.
-                    alike: dict[tuple[int, bytes], list[int]] = {}
-                    for start, beside, place in zip(starts.view(np.int64).tolist(), context, places.tolist()):
-                        alike.setdefault((start, beside.tobytes()), []).append(place)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([x[0] for x in alike], pa.int64()), pa.array([x[1] for x in alike], pa.binary()),
-                         pa.array(np.full(len(alike), part.column("key")[i].as_py(), np.int64)),
-                         pa.array(list(alike.values()), pa.list_(pa.int64()))],
-                        ["beginning", "context", "key", "places"])
+                words = split_words(part.column("text"))
+                places = np.unique(first_suffixes(words, least)[1])
+                lists = pa.ListArray.from_arrays(np.searchsorted(places, words.first).astype(np.int32),
+                                                 pa.array(_beginnings(words.hashes, places, least - _SPREAD + 1)))
+                yield pa.RecordBatch.from_arrays([part.column("key"), lists], ["key", "beginnings"])
 
     return run
 
 
-def _extended(start: np.ndarray, context: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Words to the left, rows and passages for every way to make suffixes ``least`` words long.
+def _extended(least: int):
+    """The shared suffixes of each text with the passages that they are the first suffix of.
 
-    The words that are missing to ``least`` are divided between the left and the right side.
+    These begin at ``begin`` and the places after it. ``extent`` is the same for suffixes with the same passages.
     """
-    def running(words: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(words), _SIDE + 1), np.uint64)
-        for i in range(_SIDE):
-            out[:, i + 1] = mix(out[:, i] + words[:, i] + np.uint64(i))
-        return out
-
-    left, right = running(context[:, :_SIDE]), running(context[:, _SIDE:])
-    for n in range(_SIDE + 1):
-        there = np.ones(len(start), bool)
-        if n:
-            there &= context[:, n - 1] > 0
-        if n < _SIDE:
-            there &= context[:, 2 * _SIDE - 1 - n] > 0
-        rows = np.flatnonzero(there)
-        if len(rows):
-            yield n, rows, mix(start[rows] + mix(left[rows, n])) + right[rows, _SIDE - n]
-
-
-def _extend(start: np.ndarray, context: np.ndarray, key: np.ndarray) -> list[np.ndarray]:
-    """Suffixes that another document shares when extended: row, words to the left, and if a smaller key has it."""
-    found = []
-    for n, rows, passage in _extended(start, context):
-        order = np.argsort(passage, kind="stable")
-        rows, passage = rows[order], passage[order]
-        begins = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
-        size = np.diff(np.append(begins, len(rows)))
-        low = np.repeat(np.minimum.reduceat(key[rows], begins), size)
-        several = low != np.repeat(np.maximum.reduceat(key[rows], begins), size)
-        rows, low = rows[several], low[several]
-        found.append(np.stack([rows, np.full(len(rows), n), low < key[rows]]))
-    return found
-
-
-def _contexts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, 2 * _SIDE).astype(np.uint64)
-
-
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row once for each passage that its suffix can be extended to."""
-    for batch in batches:
-        for n, rows, passage in _extended(batch.column("beginning").to_numpy().view(np.uint64), _contexts(batch.column("context"))):
-            part = batch.take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(rows), n, np.int32)), pa.array(passage.view(np.int64))],
-                                             [*part.schema.names, "left", "passage"])
-
-
-def _frequent_spans(suffixes: DataFrame, least: int) -> DataFrame:
-    """What ``_neighbours`` finds, by grouped minima: for beginnings that very many suffixes have."""
-    contexts = suffixes.groupBy("beginning", "context").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-    extended = contexts.mapInArrow(_passages, "beginning bigint, context binary, low bigint, high bigint, left int, passage bigint")
-    several = extended.groupBy("passage").agg(F.min("low").alias("least"), F.max("high").alias("most")) \
-        .where("least <> most").select("passage", "least")
-    ways = extended.join(several, "passage").groupBy("beginning", "context").agg(F.collect_list(F.struct("left", "least")).alias("ways"))
-    # The windows of one suffix begin fewer than ``least`` words apart: together they are one span.
-    def span(ways: str) -> str:
-        return (f"IF(size({ways}) = 0, array(), transform(places, p -> struct(p - array_max({ways}.left) AS begin, "
-                f"p - array_min({ways}.left) + {least} AS end)))")
-
-    return suffixes.join(ways, ["beginning", "context"]).withColumn("later", F.expr("filter(ways, w -> w.least < key)")) \
-        .select("key", F.expr(span("ways")).alias("spans"), F.expr(span("later")).alias("later"))
-
-
-def _joined(rows: np.ndarray) -> np.ndarray:
-    """Make one span of windows of a text that overlap; they are sorted and of one length."""
-    new = np.ones(rows.shape[1], bool)
-    new[1:] = (rows[0, 1:] != rows[0, :-1]) | (rows[3, 1:] != rows[3, :-1]) | (rows[1, 1:] > rows[2, :-1])
-    last = np.append(new[1:], True)[:rows.shape[1]]
-    return np.stack([rows[0, new], rows[1, new], rows[2, last], rows[3, new]])
-
-
-def _neighbours(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def compare(table: pa.Table) -> pa.RecordBatch:
-            start, key = (table[c].to_numpy() for c in ("beginning", "key"))
-            places = table["places"].combine_chunks()
-            size, place = np.asarray(places.value_lengths()), np.asarray(places.flatten())
-            found = _extend(start.view(np.uint64), _contexts(table["context"]), key)
-            row, left, later = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-            n = size[row]
-            which = np.repeat(size.cumsum()[row] - n.cumsum(), n) + np.arange(n.sum())
-            begin = place[which] - np.repeat(left, n)
-            rows = np.stack([np.repeat(key[row], n), begin, begin + least, np.repeat(later, n)])
-            rows = _joined(rows[:, np.lexsort((rows[1], rows[3], rows[0]))])
-            return pa.RecordBatch.from_arrays([*map(pa.array, rows[:3]), pa.array(rows[3] > 0)], ["key", "begin", "end", "later"])
-
         for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) < _ROWS:
-                continue
-            table = pa.Table.from_batches(held)
-            start = table["beginning"].to_numpy()
-            cut = int(np.searchsorted(start, start[-1]))  # the last group goes on in the next batch
-            if cut:
-                yield compare(table.slice(0, cut))
-            held = table.slice(cut).to_batches()
-        if held:
-            yield compare(pa.Table.from_batches(held))
+            for part in slices(batch, "text"):
+                words = split_words(part.column("text"))
+                begins, suffix = first_suffixes(words, least)
+                places, first, n = np.unique(suffix, return_index=True, return_counts=True)
+                shared = np.isin(_beginnings(words.hashes, places, least - _SPREAD + 1), np.asarray(part.column("shared").flatten()))
+                passages = windows(words.hashes, least)[begins[np.repeat(shared, n)]]
+                begin, n = begins[first[shared]], n[shared]
+                edges = np.append(0, n.cumsum())
+                extent = mix(mix(passages[edges[:-1]] + n.astype(np.uint64)) + passages[edges[1:] - 1])
+                text = np.searchsorted(words.first, begin, "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(pa.array(text)), pa.array(begin - words.first[text]), pa.array(extent.view(np.int64)),
+                     pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(passages.view(np.int64)))],
+                    ["key", "begin", "extent", "passages"])
 
     return run
 
 
-def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50,
-                    frequent: int = _FREQUENT) -> DataFrame:
+def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
     """Documents that share a passage of ``least`` words or more with another document.
 
     A row has the id, n_words shared, ``spans`` (begin and end in words, end not included) and
     ``later``, the spans that remain to be removed if one document keeps each passage. Rows with
     the same id and text are one document; a passage that only one document repeats isn't shared.
-    Null, empty and short texts share nothing. ``frequent`` is the number of suffixes with the same
-    beginning above which they are dealt out to several tasks; it doesn't change the result.
+    Null, empty and short texts share nothing.
     """
-    right = least - _SPREAD + 1
-    if right < _SEED_WORDS:
+    if least < _SPREAD + _SEED_WORDS - 1:
         raise ValueError(f"passages need {_SPREAD + _SEED_WORDS - 1} words at least")
     texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    suffixes = texts.select("key", "text").mapInArrow(_suffixes(right), "key bigint, beginnings array<bigint>") \
+    suffixes = texts.select("key", "text").mapInArrow(_suffixes(least), "key bigint, beginnings array<bigint>") \
         .select("key", F.explode("beginnings").alias("beginning"))
-    common = stage(suffixes.groupBy("beginning").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n"))
-                   .where("a <> b").select("beginning", (F.col("n") > frequent).alias("frequent")), "beginnings")
-    shared = stage(suffixes.join(common, "beginning").groupBy("key").agg(
-        F.collect_set(F.when(~F.col("frequent"), F.col("beginning"))).alias("rare"),
-        F.collect_set(F.when(F.col("frequent"), F.col("beginning"))).alias("frequent")), "suffixes")
-    once = texts.dropDuplicates(["key"])
+    common = stage(suffixes.groupBy("beginning").agg(F.min("key").alias("a"), F.max("key").alias("b"))
+                   .where("a <> b").select("beginning"), "beginnings")
+    shared = stage(suffixes.join(common, "beginning").groupBy("key").agg(F.collect_set("beginning").alias("shared")), "suffixes")
+    extended = stage(texts.select("key", "text").dropDuplicates(["key"]).join(shared, "key").mapInArrow(
+        _extended(least), "key bigint, begin bigint, extent bigint, passages array<bigint>"), "extended")
+
+    passages = extended.groupBy("extent", "passages").agg(F.min("key").alias("low"), F.max("key").alias("high")) \
+        .select("extent", "low", "high", F.posexplode("passages").alias("at", "passage"))
+    several = passages.groupBy("passage").agg(F.min("low").alias("least"), F.max("high").alias("most")) \
+        .where("least <> most").select("passage", "least")
+    found = stage(passages.join(several, "passage").groupBy("extent").agg(F.collect_list(F.struct("at", "least")).alias("found")), "found")
 
-    def found(which: str) -> DataFrame:
-        return once.join(shared.where(F.size(which) > 0), "key").select("key", "text", F.col(which).alias("shared")).mapInArrow(
-            _with_context(right), "beginning bigint, context binary, key bigint, places array<bigint>")
+    def span(found: str) -> F.Column:
+        """The passages of one suffix overlap, so together they are one span."""
+        return F.expr(f"IF(size({found}) = 0, array(), array(struct(begin + array_min({found}.at) AS begin, "
+                      f"begin + array_max({found}.at) + {least} AS end)))")
 
-    spans = found("rare").repartition("beginning").sortWithinPartitions("beginning", "context").mapInArrow(
-        _neighbours(least), "key bigint, begin bigint, end bigint, later boolean") \
-        .select("key", F.expr("array(struct(begin, end))").alias("spans"), F.expr("IF(later, array(struct(begin, end)), array())").alias("later")) \
-        .union(_frequent_spans(stage(found("frequent"), "frequent"), least))
-    lists = spans.groupBy("key").agg(*(F.sort_array(F.flatten(F.collect_list(n))).alias(n) for n in ("spans", "later")))
+    lists = extended.select("key", "begin", "extent").join(found, "extent") \
+        .withColumn("others", F.expr("filter(found, p -> p.least < key)")) \
+        .select("key", span("found").alias("spans"), span("others").alias("later")) \
+        .groupBy("key").agg(*(F.sort_array(F.flatten(F.collect_list(n))).alias(n) for n in ("spans", "later")))
     merged = stage(lists.withColumns({n: _merge(n) for n in ("spans", "later")}), "spans")
     return texts.select("key", "id").distinct().join(merged, "key").select(
         F.col("id").alias(id_col), F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.begin)").alias("n_words"),

@@ -46,14 +46,18 @@ def test_passages_at_the_limit_and_odd_rows(spark):
     rows.append((13, " ".join(2 * word(60))))
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_words int")
     assert spans_of(shared_passages(docs)) == brute_force(rows)
-    assert spans_of(shared_passages(docs, frequent=1)) == brute_force(rows)
     assert shared_passages(docs.limit(0)).count() == 0
 
 
-def test_frequent_beginnings_give_the_same_spans(spark, sf_dirty):
-    docs = spark.read.parquet(f"{sf_dirty}/documents.parquet").select("doc_id", "text")
-    usual, dealt = (sorted(map(tuple, shared_passages(docs, frequent=n).collect()), key=str) for n in (10**9, 3))
-    assert usual and usual == dealt
+def test_a_passage_of_most_documents_with_other_words_around(spark):
+    made = random.Random(8)
+    word = lambda n: [f"w{made.randrange(10**6)}" for _ in range(n)]
+    passage = word(90)
+    rows = []
+    for i in range(300):  # most hold the whole passage, some a part that reaches the limit or misses it
+        first = made.choice((0, 0, 0, made.randrange(60)))
+        rows.append((i, " ".join(word(made.randrange(40)) + passage[first:first + made.choice((90, 90, 49, 50))] + word(made.randrange(40)))))
+    assert spans_of(shared_passages(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
 
 
 def test_one_document_keeps_each_passage(spark):
