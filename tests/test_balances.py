@@ -4,10 +4,14 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
+from ledgerbook.operators.balances import balance_series
 from ledgerbook.plans import balance
 from ledgerbook.plans.statements import statement
+from ledgerbook.plans.turnover import account_turnover
+from ledgerbook.sources.tables import Tables
 
 from tests.compare import duck
+from tests.ledger_fixture import january_ledger
 
 ASSET, LIABILITY = "А", "П"
 
@@ -93,3 +97,15 @@ def test_snapshot_reconciliation_against_day_loop(spark, sf_dirty):
         expected = ("null_snapshot" if snap is None else "missing" if comp is None
                     else "match" if snap == comp else "differ")
         assert r.status == expected
+
+
+def test_balances_are_kept_by_change_and_repeated_by_day(spark):
+    """Three accounts, with an opening each and four days of turnover in all: seven steps for 93 days."""
+    tables = Tables(spark, january_ledger(spark))
+    start, end = dt.date(2018, 1, 1), dt.date(2018, 1, 31)
+    versions = tables.account_versions("data_actual_end_date", "char_type")
+    inputs = versions, account_turnover(tables, start, end), balance.opening_rows(tables)
+    kept = []
+    balances, left_out = balance_series(*inputs, start, end, lambda df, _: kept.append(df.count()) or df)
+    assert kept == [7]
+    assert balances.count() == 93 and left_out.isEmpty()
