@@ -43,11 +43,20 @@ def _known_until(last_day: dt.date) -> dt.datetime:
     return dt.datetime.combine(last_day + dt.timedelta(days=2), dt.time())
 
 
-def close_month(spark: SparkSession, tables_dir: str, wh: Warehouse, month: Month) -> DataFrame:
-    """Close one month with the postings known on its report date; return its trial balance."""
+def known_sums(postings: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Sums by day, account and side of the postings that take part in the closes of the months in [first, last]."""
+    in_time = F.col("loaded_at") < F.date_add(F.last_day("oper_date"), 2).cast("timestamp_ntz")
+    return daily_side_sums(postings.where(F.col("oper_date").between(as_date(first), as_date(last)) & in_time))
+
+
+def close_month(spark: SparkSession, tables_dir: str, wh: Warehouse, month: Month, sums: DataFrame | None = None) -> DataFrame:
+    """Close one month with the postings known on its report date; return its trial balance.
+
+    ``sums`` passes the ``known_sums`` of a period with the month when they are already built.
+    """
     tables = Tables(spark, tables_dir, wh)
-    known = tables.postings.where(F.col("loaded_at") < F.lit(_known_until(month[1])).cast("timestamp_ntz"))
-    turnover = write_turnover(wh, account_turnover(tables, *month, postings=known), *month)
+    sums = known_sums(tables.postings, *month) if sums is None else sums
+    turnover = write_turnover(wh, account_turnover(tables, *month, sums=sums), *month)
     seed, days = roll_balances(tables, wh, *month, turnover)
     return report_months(spark, tables_dir, [month], wh, (turnover, seed.unionByName(days)))
 
@@ -57,10 +66,14 @@ def year_close(spark: SparkSession, tables_dir: str, year: int = 2018, warehouse
     """Close the months of a year in turn, up to ``last_month``; return the trial balances of all closes.
 
     A posting that is loaded after a month's report date changes neither that month nor later balances.
+    The postings are read and summed once for all closes.
     """
     wh = warehouse or Warehouse(spark)
-    for month in _months(year, last_month):
-        close_month(spark, tables_dir, wh, month)
+    months = _months(year, last_month)
+    sums = known_sums(Tables(spark, tables_dir, wh).postings, months[0][0], months[-1][1])
+    sums = wh.stage(sums.sortWithinPartitions("on_date"), "known_sums")  # a close reads the rows of its month only
+    for month in months:
+        close_month(spark, tables_dir, wh, month, sums)
     return wh.read(F101_MART).where(F.year("from_date") == year).select(*F101_COLUMNS)
 
 
@@ -100,7 +113,7 @@ def restate_closed_year(spark: SparkSession, tables_dir: str, wh: Warehouse, yea
         versions = tables.account_versions("data_actual_end_date", "char_type")
         seed = opening_rows(tables, start - dt.timedelta(days=1))
         balances, left_out = balance_series(
-            *(df.join(accounts, "account_rk", "left_semi") for df in (versions, turnover, seed)), start, end)
+            *(df.join(accounts, "account_rk", "left_semi") for df in (versions, turnover, seed)), start, end, wh.stage)
         period = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
         others = wh.read(BALANCE_MART).where(F.col("on_date").between(as_date(start), as_date(end))) \
             .join(accounts, "account_rk", "left_anti")

@@ -120,3 +120,11 @@ def test_a_large_day_takes_several_files(spark):
         spark.conf.unset(key)
     assert written.count() == 40_000 and written.select(F.input_file_name()).distinct().count() > 1
     assert [r.row_count for r in wh.procedure_log().collect()] == [40_000]
+
+
+def test_postings_are_summed_once_for_all_closes(spark, monkeypatch):
+    calls = []
+    sums = year.known_sums
+    monkeypatch.setattr(year, "known_sums", lambda *args: calls.append(args[1:]) or sums(*args))
+    year.year_close(spark, january_ledger(spark), last_month=2)
+    assert calls == [(D(2018, 1, 1), D(2018, 2, 28))]
