@@ -24,6 +24,9 @@ from ledgerbook.schemas import (ACCOUNT_NUMBER_LENGTH, LEDGER_PREFIX_LENGTH, MON
                                 SIDES)
 from ledgerbook.sources.tables import Tables
 
+#: How many postings a task compares with each other at most, unless many are equal.
+POSTINGS_PER_TASK = 1_000_000
+
 
 def overlapping_account_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of versions of one account whose validity overlaps (end dates inclusive)."""
@@ -169,10 +172,17 @@ def unknown_account_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Postings delivered more than once: copies, distinct files and distinct loads."""
+    """Postings delivered more than once: copies, distinct files and distinct loads.
+
+    Nearly all postings are single.  Counting their hashes first leaves few to be grouped by value,
+    and the number of tasks grows with the postings, so that a task's share does not.
+    """
     keys = ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
-    p = Tables(spark, tables_dir).postings
-    return (p.groupBy(*keys).agg(F.count("*").alias("copies"),
+    p = Tables(spark, tables_dir).postings.select(*keys, "src_file", "loaded_at", F.xxhash64(*keys).alias("_hash"))
+    tasks = max(spark.sparkContext.defaultParallelism, p.count() // POSTINGS_PER_TASK + 1)
+    p = p.repartition(tasks, "_hash")
+    several = p.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1")
+    return (p.join(several, "_hash", "left_semi").groupBy(*keys).agg(F.count("*").alias("copies"),
                                  F.countDistinct("src_file").alias("files"),
                                  F.countDistinct("loaded_at").alias("loads"))
             .where(F.col("copies") > 1))
