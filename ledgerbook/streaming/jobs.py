@@ -40,6 +40,8 @@ LANDING_LINE = T.StructType([T.StructField("file_name", T.StringType()),
                              T.StructField("line_no", T.IntegerType()),
                              T.StructField("line", T.BinaryType())])
 POSTING_ARRIVAL = T.StructType(POSTING.fields + [T.StructField("load_date", T.DateType())])
+#: Size of the delivered files that one micro-batch takes.
+BATCH_BYTES = 256 << 20
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -61,16 +63,18 @@ def _checkpoint(wh: Warehouse, name: str, checkpoint: str | None) -> str:
 
 # landing files ---------------------------------------------------------------------
 def stream_landing_files(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
-                         checkpoint: str | None = None, max_files: int = 4) -> DataFrame:
+                         checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     """Ingest posting files as they land; return every row appended so far.
 
     ``landing_dir`` receives one Parquet file of raw lines (file_name, line_no,
-    line) per delivered file, so a micro-batch always holds whole files.
+    line) per delivered file, so a micro-batch always holds whole files.  A batch takes
+    files up to ``BATCH_BYTES``, so that small ones don't cost a batch each; ``max_files``
+    limits their number instead.
     """
     out = f"{warehouse.root}/ft_posting_streamed"
     logs = f"{warehouse.root}/ft_posting_stream_log"
-    stream = (spark.readStream.schema(LANDING_LINE).option("maxFilesPerTrigger", max_files)
-              .parquet(landing_dir))
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    stream = spark.readStream.schema(LANDING_LINE).option(*limit).parquet(landing_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         began = wall_clock()
