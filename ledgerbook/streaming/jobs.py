@@ -13,7 +13,8 @@ input file counts exactly once however the stream is batched or restarted.
 * ``stream_turnover``: per-batch (day, account) side sums are the state; every
   batch recomputes and replaces exactly the days it touched in the turnover mart.
 * ``stream_balances``: as ``stream_turnover``, then restates the balance mart
-  from the earliest touched day on, seeded by the stored day before it.
+  from the earliest touched day to the latest day it has, seeded by the stored day
+  before it.  Days still without postings follow when the stream has read all files.
 """
 
 from __future__ import annotations
@@ -39,9 +40,9 @@ from ledgerbook.sources.warehouse import Warehouse, wall_clock
 LANDING_LINE = T.StructType([T.StructField("file_name", T.StringType()),
                              T.StructField("line_no", T.IntegerType()),
                              T.StructField("line", T.BinaryType())])
-POSTING_ARRIVAL = T.StructType(POSTING.fields + [T.StructField("load_date", T.DateType())])
 #: Size of the delivered files that one micro-batch takes.
 BATCH_BYTES = 256 << 20
+POSTING_ARRIVAL = T.StructType(POSTING.fields + [T.StructField("load_date", T.DateType())])
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -161,7 +162,7 @@ class MartStream:
             return
         self.restate_turnover(touched)
         if self.balances:
-            self.restate_balances(touched[0])
+            self.restate_balances(touched[0], touched[-1])
 
     def all_sums(self) -> DataFrame:
         return self.spark.read.parquet(self.sums_path).drop("batch_id")
@@ -180,8 +181,15 @@ class MartStream:
                                           TURNOVER, "on_date", touched)
         self.wh.log_procedure(PROC_TURNOVER, counts, began, wall_clock())
 
-    def restate_balances(self, first_day: dt.date) -> None:
-        """Recompute the balance mart from ``first_day`` to the end of the period."""
+    def restate_balances(self, first_day: dt.date, last_day: dt.date) -> None:
+        """Recompute the balance mart from ``first_day`` to ``last_day``.
+
+        Days that the mart has after ``last_day`` are recomputed too, and so are days that it
+        lacks before ``first_day``, so it always holds every day up to its latest.
+        """
+        latest = self.wh.read(BALANCE_MART).agg(F.max("on_date")).first()[0] or self.start
+        first_day = max(self.start, min(first_day, latest + dt.timedelta(days=1)))
+        last_day = max(last_day, latest)
         seed_day = first_day - dt.timedelta(days=1)
         if first_day == self.start:
             seed = opening_rows(self.tables, seed_day)
@@ -194,12 +202,11 @@ class MartStream:
         accounts = self.tables.account_versions("data_actual_end_date", "char_type").join(
             earlier_out.select("account_rk"), "account_rk", "left_anti")
         turnover = self.wh.read("dm_account_turnover_f").where(
-            F.col("on_date").between(as_date(first_day), as_date(self.end)))
-        turnover = self.wh.stage(turnover, "turnover_from")
-        balances, left_out = balance_series(accounts, turnover, seed, first_day, self.end)
+            F.col("on_date").between(as_date(first_day), as_date(last_day)))
+        balances, left_out = balance_series(accounts, turnover, seed, first_day, last_day, self.wh.stage)
         began = wall_clock()
         counts, _ = self.wh.replace_dates(BALANCE_MART, balances.select(*BALANCE_COLUMNS),
-                                          BALANCE, "on_date", _days(first_day, self.end))
+                                          BALANCE, "on_date", _days(first_day, last_day))
         self.wh.log_procedure(PROC_BALANCE, counts, began, wall_clock())
         self.wh.overwrite(out_table, earlier_out.unionByName(left_out), LEFT_OUT)
 
@@ -225,16 +232,16 @@ def stream_balances(spark: SparkSession, arrivals_dir: str, tables_dir: str,
     """Maintain the turnover and balance marts from arriving postings; return balances.
 
     The opening seed is written first; each batch then restates turnover for its
-    touched days and balances from its earliest touched day on.
+    touched days and balances from its earliest touched day on.  At the end the balances
+    of the days after the latest posting are added.
     """
     seed_day = start - dt.timedelta(days=1)
     tables = Tables(spark, tables_dir)
     warehouse.replace_dates(BALANCE_MART, opening_rows(tables, seed_day), BALANCE, "on_date",
                             [seed_day])
     job = MartStream(spark, tables_dir, warehouse, start, end, balances=True)
-    # balances of the whole period before any posting arrives, so that every later
-    # restatement finds its seed day in the mart
-    job.restate_balances(start)
     _run(_posting_stream(spark, arrivals_dir, max_files), job.handle,
          _checkpoint(warehouse, "balances", checkpoint))
+    if warehouse.read(BALANCE_MART).where(F.col("on_date") == as_date(end)).isEmpty():
+        job.restate_balances(end, end)
     return warehouse.read(BALANCE_MART).select(*BALANCE_COLUMNS)
