@@ -9,8 +9,9 @@ signature. Similar sets therefore always share a signature, and no other pairs a
 * There are more parts than can differ, so similar sets share several signatures. Each set leaves
   out as many of its most frequent ones, less one: the rarest that two similar sets share stays in both.
 * Equal sets are one set from the start; a task emits the signatures of a set once.
-* Each set is first compared with a single one, the first of those it shares a signature with.
-  Other pairs are compared after that only where they are not yet connected. A pair that shares
+* Each set is first compared with a single one: of those it shares a signature with, the one that
+  shares the most with others. In a large group of near copies that is the text they come from or one
+  close to it, so this connects nearly all of them. Other pairs are compared after that only where they are not yet connected. A pair that shares
   several signatures is left to an earlier one wherever the few before show that there is one.
 * Pairs are left out only if their sizes or parity sketches rule the similarity out. A parity
   differs only where the sets do, so this loses none.
@@ -171,8 +172,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             _signatures(words, percent), "set_id bigint, band int, more int, signatures array<bigint>")
         .select("set_id", "band", "more", F.explode("signatures").alias("signature"))
         .withColumns({"first": F.min("set_id").over(same), "last": F.max("set_id").over(same), "n": F.count("*").over(same)})
-        .where("first <> last").drop("last").distinct()
-        .withColumn("place", F.row_number().over(frequent)).where("place > more").select("signature", "set_id", "first"), "members")
+        .where("first <> last").drop("first", "last").distinct()
+        .withColumn("place", F.row_number().over(frequent)).where("place > more")
+        .withColumn("shares", F.sum("n").over(Window.partitionBy("set_id", "band"))).select("signature", "set_id", "shares"), "members")
     profiles = stage(
         known.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
         .agg(F.min("id").alias("id"), F.min("n_shingles").alias("n"),
@@ -193,10 +195,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     differing = " + ".join(f"bit_count(p.{s} ^ q.{s})" for s in _SKETCH)
     possible = F.expr(f"{percent} * greatest(p.n, q.n) <= 100 * least(p.n, q.n) AND "
                       f"{100 + percent} * ({differing}) <= {100 - percent} * (p.n + q.n)")
-    stars = members.where("set_id <> first").select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct()
+    stars = members.select(F.col("set_id").alias("a"), F.max(F.struct("shares", "set_id")).over(same).alias("centre")) \
+        .where("a <> centre.set_id").select("a", "centre.shares", F.col("centre.set_id").alias("b")).distinct()
     links = compare(
         stars.join(profiles.alias("p"), F.expr("a = p.set_id"))
-        .join(profiles.alias("q"), F.expr("b = q.set_id") & possible).groupBy("a").agg(F.min("b").alias("b")))
+        .join(profiles.alias("q"), F.expr("b = q.set_id") & possible).groupBy("a").agg(F.max(F.struct("shares", "b")).alias("centre")).select("a", "centre.b"))
     joined = profiles.select("set_id").join(components(links).toDF("set_id", "component"), "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
     grouped = members.select("signature", "set_id").join(stage(joined, "joined"), "set_id")

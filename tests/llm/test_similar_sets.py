@@ -1,6 +1,7 @@
 import random
 import re
 
+from ledgerbook.llm import similar_sets
 from ledgerbook.llm.similar_sets import similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -82,3 +83,24 @@ def test_near_copies_around_the_limit_with_common_passages(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     for percent in (85, 70):
         assert found(similar_documents(docs, percent=percent)) == brute_force(rows, percent)
+
+
+def test_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    """Copies of one text with some words changed: those with few changes are similar to each other, others only to the text."""
+    made, compared, stage = random.Random(0), [], similar_sets.stage
+
+    def counted(df, label):
+        rows = stage(df, label)
+        if label == "pairs":
+            compared.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(similar_sets, "stage", counted)
+    rows = [(0, " ".join(f"w{i}" for i in range(300)))]
+    for i in range(1, 300):
+        text = rows[0][1].split()
+        for at in made.sample(range(300), made.choice((1, 1, 2, 2)) * 2):
+            text[at] = f"x{i}"
+        rows.append((i, " ".join(text)))
+    assert found(similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
+    assert sum(compared) < 2 * len(rows)
