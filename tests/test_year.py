@@ -128,3 +128,18 @@ def test_postings_are_summed_once_for_all_closes(spark, monkeypatch):
     monkeypatch.setattr(year, "known_sums", lambda *args: calls.append(args[1:]) or sums(*args))
     year.year_close(spark, january_ledger(spark), last_month=2)
     assert calls == [(D(2018, 1, 1), D(2018, 2, 28))]
+
+
+def test_closes_and_restatement_sum_postings_once(spark, monkeypatch):
+    """A posting that comes too late moves both accounts' balances at its month's end and the next."""
+    accounts = [account(1, 30102, "А", "643", end=D(2018, 12, 31)), account(2, 30111, "П", "643", end=D(2018, 12, 31), line=2)]
+    late = (D(2018, 1, 9), 2, 1, Decimal(9), Decimal(9), "ft_posting_f_3.csv", dt.datetime(2018, 2, 2))
+    postings = [posting(D(2018, 1, 9), 2, 1, 100), posting(D(2018, 1, 9), 1, 2, 1), late]
+    seeds = [(D(2017, 12, 31), rk, 1, Decimal(1000), "ft_balance_f_1.csv", rk) for rk in (1, 2)]
+    calls, sums, months = [], year.daily_side_sums, year._months
+    monkeypatch.setattr(year, "daily_side_sums", lambda *args: calls.append(1) or sums(*args))
+    monkeypatch.setattr(year, "_months", lambda y, last_month=12: months(y, 2))
+    moved = year.closed_balance_restatement(spark, write_ledger(spark, accounts, postings, seeds, [], [30102, 30111])).collect()
+    assert {(r.on_date, r.account_rk): (r.published_balance, r.difference) for r in moved} == {
+        (day, rk): (1099, 9) for day in (D(2018, 1, 31), D(2018, 2, 28)) for rk in (1, 2)}
+    assert len(calls) == 1
