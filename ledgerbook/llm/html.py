@@ -1,11 +1,15 @@
 """Main text of web pages.
 
-Markup that says where the article is decides for its page: the text inside ``article`` or
-``main``, without the parts that markup tells to be something else. Other pages are compared
-with the pages of their host. What many different pages repeat is boilerplate: whole blocks in
-a row, such as a menu, and long runs of words wherever they begin. Every repeated run of at least
-n words consists of repeated runs of exactly n words, so grouping those finds each one in its
-full length. Ordinary phrases are shorter, and pages with the same text count as one.
+Every page is compared with the pages of its host: what many different pages repeat is
+boilerplate. Markup narrows down what is compared to the text inside ``article`` or ``main``,
+where there is one, without the parts that it tells to be something else.
+
+Articles may quote each other, so a repeated text within them is boilerplate only where it has a
+place of its own: most of the host's articles have the same text in that kind of element, as with
+a notice or a menu in a box. On pages that don't mark their article, boilerplate is whole blocks in
+a row and long runs of words wherever they begin. Every repeated run of at least n words consists
+of repeated runs of exactly n words, so grouping those finds each one in its full length.
+Ordinary phrases are shorter, and pages with the same text count as one.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import html
 import re
 from bisect import bisect
 from collections.abc import Callable
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -21,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerbook.llm.staging import stage
 from ledgerbook.llm.words import split_words, windows
 
 _MAIN = {"article", "main"}
@@ -51,22 +57,38 @@ _WALLS = _CELLS | {"table", "object", "template", "button"}
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:script|style)\b.*?(?:</(?:script|style)\s*>|\Z)|<[!?][^>]*+(?:>|\Z)|"""
                   r"""<(/?)([a-z][^\s/<>"']*+)((?:"[^"]*+"|'[^']*+'|[^'"<>])*+)(?:>|(?=<[a-z/!]))""", re.I | re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+
+
+def _number(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+@lru_cache(100_000)
+def _kind(around: int, name: str, classes: str) -> int:
+    """Number of a kind of element: its name, its classes and the kind of the element around it."""
+    return _number(f"{around} {name} {classes}")
 
 
 class _Open:
-    """The open blocks around a place, outermost first, and where each name stands among them."""
+    """The open blocks around a place, outermost first, their kinds, and where each name stands among them."""
 
     def __init__(self) -> None:
         self.names: list[str] = []
+        self.kinds = [0]
         self.places: dict[str, list[int]] = {}
 
-    def push(self, name: str) -> None:
+    def push(self, name: str, attributes: str) -> None:
         self.places.setdefault(name, []).append(len(self.names))
         self.names.append(name)
+        classes = _CLASS.search(attributes) if attributes else None
+        # an article is the same place wherever it stands on its page
+        self.kinds.append(_kind(0 if name in _MAIN else self.kinds[-1], name, " ".join(filter(None, classes.groups())) if classes else ""))
 
     def cut(self, left: int) -> None:
         while len(self.names) > left:
             self.places[self.names.pop()].pop()
+            self.kinds.pop()
 
     def _last(self, names: set[str]) -> int:
         return max((self.places[n][-1] for n in names if self.places.get(n)), default=-1)
@@ -95,7 +117,12 @@ def has_main(page: str) -> bool:
 
 
 def blocks(page: str, inside: bool) -> list[str]:
-    """Texts of a page's blocks in order; ``inside`` keeps to ``article`` and ``main``.
+    """Texts of a page's blocks in order; ``inside`` keeps to ``article`` and ``main``."""
+    return [text for text, _ in placed_blocks(page, inside)]
+
+
+def placed_blocks(page: str, inside: bool) -> list[tuple[str, int]]:
+    """The ``blocks`` of a page, each with the kind of the element that it stands in.
 
     Character references are decoded and white space becomes one space. A part that is left
     out ends where its element does: at its own closing tag, at a tag that implies it (the next
@@ -103,13 +130,13 @@ def blocks(page: str, inside: bool) -> list[str]:
     around it. Class names count on blocks only, not on elements within a line.
     """
     found, text, main, at = [], [], 0, 0
-    opened = _Open()
+    opened, kind = _Open(), 0
     skipped = None  # place among the open blocks of the one that is left out
 
     def close() -> None:
         if text:
             if words := " ".join(html.unescape("".join(text)).split()):
-                found.append(words)
+                found.append((words, kind))
             text.clear()
 
     for tag in _TAG.finditer(page):
@@ -121,6 +148,7 @@ def blocks(page: str, inside: bool) -> list[str]:
             text.append(" ")
         if not name or name in _INLINE or name == "br":
             continue
+        kind = opened.kinds[-1]
         opened.cut(opened.left_by(name, bool(tag[1])))
         if skipped is not None and len(opened.names) <= skipped:
             skipped = None
@@ -134,27 +162,35 @@ def blocks(page: str, inside: bool) -> list[str]:
         if skipped is None and name not in _MAIN and (name in _OTHER or name not in ("html", "body") and any(
                 _NAMES.search(next(filter(None, n), "")) for n in _NAMED.findall(tag[3]))):
             skipped = len(opened.names)
-        opened.push(name)
+        opened.push(name, tag[3])
     if skipped is None and (main or not inside):
         text.append(page[at:])
+    kind = opened.kinds[-1]
     close()
     return found
 
 
-def _texts(inside: bool) -> Callable:
-    @F.arrow_udf("array<string>")
-    def texts(pages: pa.Array) -> pa.Array:
-        return pa.array([blocks(p.as_py() or "", inside) for p in pages], pa.list_(pa.string()))
-
-    return texts
+def _parsed() -> Callable:
+    """Whether a page marks its article, its blocks, and its whole text in each kind of element."""
+    kind = pa.struct([("marked", pa.bool_()), ("blocks", pa.list_(pa.struct([("text", pa.string()), ("kind", pa.int64())]))),
+                      ("places", pa.list_(pa.struct([("kind", pa.int64()), ("text", pa.int64()), ("words", pa.int32())])))])
 
+    def parse(page: str) -> dict:
+        marked = has_main(page)
+        found = placed_blocks(page, marked)
+        places: dict[int, list[str]] = {}
+        for text, at in found if marked else ():
+            places.setdefault(at, []).append(text)
+        return {"marked": marked, "blocks": [{"text": text, "kind": at} for text, at in found],
+                "places": [{"kind": at, "text": _number("\n".join(texts)), "words": sum(t.count(" ") + 1 for t in texts)}
+                           for at, texts in places.items()]}
 
-def _has_main() -> Callable:
-    @F.arrow_udf("boolean")
-    def told(pages: pa.Array) -> pa.Array:
-        return pa.array([has_main(p.as_py() or "") for p in pages], pa.bool_())
+    @F.arrow_udf("struct<marked: boolean, blocks: array<struct<text: string, kind: bigint>>, "
+                 "places: array<struct<kind: bigint, text: bigint, words: int>>>")
+    def parsed(pages: pa.Array) -> pa.Array:
+        return pa.array([parse(p.as_py() or "") for p in pages], kind)
 
-    return told
+    return parsed
 
 
 def _host(url: str) -> F.Column:
@@ -178,8 +214,7 @@ def _runs(least: int, long: int) -> Callable:
             before = np.searchsorted(first, first - least, "right") - 1
             whole = sorted({(i, int(j)) for i, j in enumerate(after) if j < len(first)} |
                            {(int(i), j) for j, i in enumerate(before) if i >= 0})
-            hashes = [int.from_bytes(blake2b("\n".join(page[i:j]).encode(), digest_size=8).digest(), "little", signed=True)
-                      for i, j in whole]
+            hashes = [_number("\n".join(page[i:j])) for i, j in whole]
             found = windows(split_words(pa.array([" ".join(page)])).hashes, long).view(np.int64)
             parts.append(pa.StructArray.from_arrays([
                 pa.array(np.append(np.arange(len(found)), [first[i] for i, _ in whole]).astype(np.int32)),
@@ -228,20 +263,39 @@ def _unique_runs(pages: DataFrame, least: int, long: int, many: int) -> DataFram
     return pages.join(covered, "page", "left").withColumn("blocks", _without()("blocks", "_at")).select(*pages.columns)
 
 
+def _own_places(articles: DataFrame, least: int, many: int) -> DataFrame:
+    """Take out of ``blocks`` the texts that most articles of the host have in the same kind of element.
+
+    That is more than half of the different articles with such an element, and ``many`` at least.
+    """
+    texts = articles.select("host", F.xxhash64("blocks").alias("content"), F.explode("places").alias("place")).distinct() \
+        .groupBy("host", "place").agg(F.count("*").alias("having"))
+    common = texts.groupBy("host", "place.kind").agg(F.max(F.struct("having", "place")).alias("top"), F.sum("having").alias("n")) \
+        .where(f"top.having >= {many} AND 2 * top.having > n AND top.place.words >= {least}") \
+        .groupBy("host").agg(F.collect_list("top.place").alias("common"))
+    # Written first, so that Spark knows how small it is and leaves the articles where they are.
+    return articles.join(stage(common, "common_places"), "host", "left").withColumn("blocks", F.expr("""
+        CASE WHEN arrays_overlap(places, common)
+             THEN filter(blocks, b -> NOT array_contains(array_intersect(places, common).kind, b.kind)) ELSE blocks END"""))
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
               least_words: int = 6, long_words: int = 20, many_pages: int = 10) -> DataFrame:
     """The id and url of each page, its main ``text`` and n_chars (code points).
 
-    Blocks are joined by a line feed. Null and empty pages have an empty text. Pages without
-    ``article`` or ``main`` lose what ``many_pages`` different pages of their host have too (fewer
-    on small hosts): whole blocks with ``least_words`` words in a row, and runs of ``long_words``
-    words. Pages with the same text are one page in this comparison and keep it.
+    Blocks are joined by a line feed. Null and empty pages have an empty text. Articles lose a text
+    of ``least_words`` words that ``many_pages`` different articles of their host, and most of them,
+    have in the same kind of element. Pages without ``article`` or ``main`` lose what ``many_pages``
+    different pages of their host have too (fewer on small hosts): whole blocks with ``least_words``
+    words in a row, and runs of ``long_words`` words. Pages with the same text are one page in this
+    comparison and keep it.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
-    named = F.col("html").rlike(r"(?i)<(article|main)[\s/>]")  # perhaps in a comment only
-    articles = rows.where(named).where(_has_main()("html")).select("id", "url", _texts(True)("html").alias("blocks"))
-    others = rows.where(~named).union(rows.where(named).where(~_has_main()("html"))).select("id", "url", _host("url").alias("host"), F.xxhash64("id", "url", "html").alias("page"),
-                                      _texts(False)("html").alias("blocks"))
-    both = articles.union(_unique_runs(others, least_words, long_words, many_pages).select("id", "url", "blocks"))
+    parsed = stage(rows.select("id", "url", _host("url").alias("host"), F.xxhash64("id", "url", "html").alias("page"),
+                               _parsed()("html").alias("parsed")).select("id", "url", "host", "page", "parsed.*"), "page_blocks")
+    articles = _own_places(parsed.where("marked"), least_words, many_pages)
+    others = parsed.where("NOT marked").select("id", "url", "host", "page", F.col("blocks.text").alias("blocks"))
+    both = articles.select("id", "url", F.col("blocks.text").alias("blocks")) \
+        .union(_unique_runs(others, least_words, long_words, many_pages).select("id", "url", "blocks"))
     return both.select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join("blocks", "\n").alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))

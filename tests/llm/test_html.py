@@ -72,6 +72,23 @@ def test_hosts_keep_phrases_and_copies(spark):
     assert [found[30 + i] for i in range(4)] == [f"{own[min(i, 2)]}\nAdvert {i}" for i in range(4)]
 
 
+def test_articles_lose_what_their_host_repeats_in_one_place(spark):
+    # Made-up articles: a notice in a box of its own, which one page uses for its own text, and a sentence that many quote.
+    notice, quote = "Read more of our stories every morning", "All of the people are equal before the law"
+    own = [" ".join(f"w{i}x{k}" for k in range(9)) for i in range(14)]
+    boxes = [notice] * 13 + ["A box with words that only this page has"]
+    pages = [(i, f"http://a.example/{i}", f"<article><h2>In short</h2><p>{t}</p><p>{quote}</p><div class='b7'><p>{b}</p></div></article>")
+             for i, (t, b) in enumerate(zip(own, boxes))]
+    # Nine articles are too few to tell, and copies of one article are one.
+    pages += [(20 + i, f"http://b.example/{i}", pages[i][2]) for i in range(9)]
+    pages += [(40 + i, f"http://c.example/{i}", pages[0][2]) for i in range(12)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(13)] == [f"In short\n{t}\n{quote}" for t in own[:13]]
+    assert found[13] == f"In short\n{own[13]}\n{quote}\n{boxes[13]}"
+    assert [found[20 + i] for i in range(9)] == [f"In short\n{t}\n{quote}\n{notice}" for t in own[:9]]
+    assert {found[40 + i] for i in range(12)} == {found[20]}
+
+
 def test_article_in_a_comment_and_whole_names(spark):
     # Made-up pages.
     pages = ["<body><!-- <article>old</article> --><p>The text</p>", "<script>'<main>'</script><p>Another text",
